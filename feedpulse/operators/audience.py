@@ -220,27 +220,28 @@ def retention_by_source(
     """Day-N retention of daily cohorts by acquisition source, for every
     day_n from 0 to ``last - cohort_date``."""
     first, last = as_date(first), as_date(last)
-    user_days, users = cohorts(feed, messages, first, last)
-    sizes = users.groupBy("source", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_users"))
+    user_days, _ = cohorts(feed, messages, first, last)
     retained = user_days.groupBy("source", "cohort_date", "day_n").agg(
         F.count(F.lit(1)).alias("retained_users")
     )
-    grid = sizes.select(
-        "source",
-        "cohort_date",
-        "cohort_users",
-        F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last), F.col("cohort_date")))).alias("day_n"),
+    # One row per cohort holding its day -> retained map: bounded by the days
+    # of the window, so the user-day table is aggregated once and never joined
+    # back.  Day 0 retains every cohort user, so it gives the cohort size.
+    curves = retained.groupBy("source", "cohort_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("day_n", "retained_users"))).alias("curve")
     )
-    keys = [grid["source"].eqNullSafe(retained["source"]),
-            grid["cohort_date"] == retained["cohort_date"],
-            grid["day_n"] == retained["day_n"]]
-    return grid.join(retained, keys, "left").select(
-        grid["source"],
-        grid["cohort_date"],
-        grid["day_n"].cast("int").alias("day_n"),
-        grid["cohort_users"],
-        F.coalesce(retained["retained_users"], F.lit(0)).cast("long").alias("retained_users"),
-        ratio(F.coalesce(retained["retained_users"], F.lit(0)), grid["cohort_users"]).alias("retention"),
+    days = F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last), F.col("cohort_date")))).alias("day_n")
+    kept = F.coalesce(F.element_at("curve", F.col("day_n")), F.lit(0)).cast("long")
+    return (
+        curves.select("source", "cohort_date", F.col("curve")[F.lit(0)].cast("long").alias("cohort_users"), "curve", days)
+        .select(
+            "source",
+            "cohort_date",
+            F.col("day_n").cast("int").alias("day_n"),
+            "cohort_users",
+            kept.alias("retained_users"),
+            ratio(kept, F.col("cohort_users")).alias("retention"),
+        )
     )
 
 
@@ -351,13 +352,19 @@ def growth_accounting(
             F.col("next").isNull() | (F.col("next") != F.date_add("week", 7)), F.date_add("week", 7)
         ).alias("gone_week"),
     )
-    active = status.groupBy("week").agg(
-        count_where(F.col("status") == "new").alias("new"),
-        count_where(F.col("status") == "retained").alias("retained"),
-        count_where(F.col("status") == "returned").alias("returned"),
-    )
-    gone = status.where(F.col("gone_week").isNotNull()).groupBy(F.col("gone_week").alias("week")).agg(
-        F.count(F.lit(1)).alias("gone")
+    # Each active user-week counts under its status in its own week and, when
+    # no active week follows directly, as gone in the next week: one
+    # aggregation over both kinds of row.
+    events = status.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("week").alias("week"), F.col("status").alias("kind")),
+                F.struct(F.col("gone_week").alias("week"), F.lit("gone").alias("kind")),
+            )
+        ).alias("e")
+    ).where(F.col("e.week").isNotNull())
+    counts = events.groupBy(F.col("e.week").alias("week")).agg(
+        *[count_where(F.col("e.kind") == k).alias(k) for k in ("new", "retained", "returned", "gone")]
     )
     w0 = first - dt.timedelta(days=first.weekday())
     w1 = last - dt.timedelta(days=last.weekday())
@@ -365,8 +372,7 @@ def growth_accounting(
     n = (w1 - w0).days // 7 + 1
     grid = spark.range(n).select(F.date_add(F.lit(w0), (F.col("id") * 7).cast("int")).alias("week"))
     return (
-        grid.join(active, "week", "left")
-        .join(gone, "week", "left")
+        grid.join(counts, "week", "left")
         .select(
             F.col("week").alias("week_start"),
             *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("new", "retained", "returned", "gone")],
