@@ -1,10 +1,10 @@
 """Experiments: group assignment, per-user CTR, Welch tests (plain and on
 linearized likes), synthetic A/A checks, split balance and daily group series.
 
-The experiment registry is a small dimension table.  Its rows are read once on
-the driver — after checking how many there are — to turn each experiment's
-dates into literal time ranges that reach the Parquet scan, and then joined to
-the log as a broadcast of that checked size.  Everything per user stays on the
+The experiment registry is a small dimension table.  Its date ranges are read
+on the driver — after checking how many there are — to become literal time
+ranges that reach the Parquet scan, and its arm-days are joined to the log as
+a broadcast of a checked size.  Everything per user stays on the
 executors; statistics come from partial aggregates (count, mean, variance) per
 experiment and arm.
 """
@@ -26,8 +26,10 @@ from feedpulse.functions.scalar import (
 )
 from feedpulse.functions.stats import chi2_1df_upper_p, welch
 
-# Most experiments a registry may hold before the join stops broadcasting it.
+# Most experiments whose date ranges are pushed to the scan one by one.
 MAX_BROADCAST_EXPERIMENTS = 10_000
+# Most (experiment, arm, date) rows broadcast to the join with the log.
+MAX_BROADCAST_ARM_DAYS = 2_000_000
 
 TEST_COLUMNS = [
     "experiment_id",
@@ -79,25 +81,41 @@ def arms(experiments: DataFrame) -> DataFrame:
     ).select("experiment_id", "a.exp_group", "a.role", "start_date", "end_date")
 
 
+def arm_days(experiments: DataFrame) -> DataFrame:
+    """One row per (experiment, arm, date of the experiment)."""
+    return arms(experiments).select(
+        "experiment_id",
+        "exp_group",
+        "role",
+        F.explode(F.sequence("start_date", "end_date")).alias("date"),
+    )
+
+
 def experiment_rows(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Feed rows inside an experiment's dates and arms, tagged with the
-    experiment and role; rows with NULL exp_group never match."""
-    n = experiments.count()
-    if n > MAX_BROADCAST_EXPERIMENTS:
-        a = arms(experiments)
-        rng = None
-    else:
-        ranges = experiments.select("start_date", "end_date").distinct().collect()
-        rng = reduce(lambda x, y: x | y, [dates_between("time", r.start_date, r.end_date) for r in ranges], F.lit(False))
-        a = F.broadcast(arms(experiments))
+    experiment and role; rows with NULL exp_group never match.
+
+    The rows join the experiments' arm-days on ``(exp_group, date)``.  The
+    arm-days are counted first: up to ``MAX_BROADCAST_ARM_DAYS`` they are
+    broadcast, and the experiments' date ranges (collected only when there
+    are at most ``MAX_BROADCAST_EXPERIMENTS`` of them) reach the scan as
+    pushed time ranges.  Beyond either size the join shuffles and the scan is
+    bounded by the earliest start and latest end alone."""
+    days = arm_days(experiments)
+    n_days = days.count()
+    n_exp = experiments.count()
     rows = feed.select("time", "user_id", "action", "exp_group")
-    if rng is not None:
-        rows = rows.where(rng)
+    if n_exp <= MAX_BROADCAST_EXPERIMENTS:
+        ranges = experiments.select("start_date", "end_date").distinct().collect()
+    else:
+        ranges = experiments.agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")).collect()
+    ranges = [r for r in ranges if r.start_date is not None and r.end_date is not None]
+    rows = rows.where(reduce(lambda x, y: x | y, [dates_between("time", r.start_date, r.end_date) for r in ranges], F.lit(False)))
     rows = rows.withColumn("date", event_date("time"))
-    return rows.join(
-        a,
-        (rows["exp_group"] == a["exp_group"]) & rows["date"].between(a["start_date"], a["end_date"]),
-    ).select("experiment_id", rows["exp_group"], "role", "user_id", "date", "action")
+    side = F.broadcast(days) if n_days <= MAX_BROADCAST_ARM_DAYS else days
+    return rows.join(side, ["exp_group", "date"]).select(
+        "experiment_id", "exp_group", "role", "user_id", "date", "action"
+    )
 
 
 def user_ctr(feed: DataFrame, experiments: DataFrame) -> DataFrame:
