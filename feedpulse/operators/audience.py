@@ -164,18 +164,27 @@ def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def first_seen(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each user's first activity per service and on the whole app; the app
-    row is derived from the two per-service rows, not from raw rows again."""
-    per_service = (
-        feed.select(F.lit("feed").alias("service"), "user_id", "time")
-        .unionByName(messages.select(F.lit("messenger").alias("service"), "user_id", "time"))
-        .groupBy("service", "user_id")
-        .agg(F.min("time").alias("first_time"))
+    """Each user's first activity per service and on the whole app, from one
+    aggregation per user over both logs: the per-service minima and their
+    minimum are computed together, then unpivoted, dropping services the
+    user never used."""
+    rows = feed.select(F.lit(True).alias("is_feed"), "user_id", "time").unionByName(
+        messages.select(F.lit(False).alias("is_feed"), "user_id", "time")
     )
-    app = per_service.groupBy("user_id").agg(F.min("first_time").alias("first_time")).select(
-        F.lit("app").alias("service"), "user_id", "first_time"
+    per_user = rows.groupBy("user_id").agg(
+        F.min(F.when(F.col("is_feed"), F.col("time"))).alias("feed"),
+        F.min(F.when(~F.col("is_feed"), F.col("time"))).alias("messenger"),
+        F.min("time").alias("app"),
+    )
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(s).alias("service"), F.col(s).alias("first_time")) for s in ("feed", "messenger", "app")])
+    ).alias("c")
+    return (
+        per_user.select("user_id", cells)
+        .where(F.col("c.first_time").isNotNull())
+        .select("c.service", "user_id", "c.first_time")
+        .withColumn("first_date", event_date("first_time"))
     )
-    return per_service.unionByName(app).withColumn("first_date", event_date("first_time"))
 
 
 def _activity(
