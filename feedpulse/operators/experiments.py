@@ -197,24 +197,104 @@ def linearized_values(users: DataFrame) -> DataFrame:
     )
 
 
+def arm_moments(users: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key and arm, from one aggregation over per-user rows: user count,
+    mean and variance of CTR, and the likes and views moments (sums, means,
+    variances, covariance) that give the linearized metric without joining a
+    pooled CTR back to the users."""
+    out = []
+    for role, tag in (("control", "c"), ("test", "t")):
+        arm = F.col("role") == role
+        ctr = F.when(arm, F.col("ctr"))
+        likes = F.when(arm, F.col("likes").cast("double"))
+        views = F.when(arm, F.col("views").cast("double"))
+        out += [
+            F.count(ctr).alias(f"n_{tag}"),
+            F.avg(ctr).alias(f"m_{tag}"),
+            F.var_samp(ctr).alias(f"v_{tag}"),
+            F.sum(likes).alias(f"sl_{tag}"),
+            F.sum(views).alias(f"sv_{tag}"),
+            F.avg(likes).alias(f"ml_{tag}"),
+            F.avg(views).alias(f"mv_{tag}"),
+            F.var_samp(likes).alias(f"vl_{tag}"),
+            F.var_samp(views).alias(f"vv_{tag}"),
+            F.covar_samp(likes, views).alias(f"cov_{tag}"),
+        ]
+    return users.groupBy(*keys).agg(*out)
+
+
+def _linearized_inputs() -> list[Column]:
+    """``(n, mean, variance)`` per arm of ``likes - c * views`` over
+    ``arm_moments`` columns, with ``c`` the pooled control CTR: mean
+    ``E[likes] - c E[views]``, variance
+    ``Var(likes) + c^2 Var(views) - 2c Cov(likes, views)``."""
+    c = ratio(F.col("sl_c"), F.col("sv_c"))
+    out = []
+    for tag in ("c", "t"):
+        mean = F.col(f"ml_{tag}") - c * F.col(f"mv_{tag}")
+        var = F.col(f"vl_{tag}") + c * c * F.col(f"vv_{tag}") - F.lit(2.0) * c * F.col(f"cov_{tag}")
+        out += [
+            F.when(c.isNotNull(), F.col(f"n_{tag}")).otherwise(F.lit(0)),
+            F.when(c.isNotNull(), mean),
+            F.when(c.isNotNull(), F.greatest(F.lit(0.0), var)),
+        ]
+    return out
+
+
+def _ctr_inputs() -> list[Column]:
+    return [F.col(f"{k}_{tag}") for tag in ("c", "t") for k in ("n", "m", "v")]
+
+
+def _welch_struct(inputs: list[Column], metric: str) -> Column:
+    """The test's columns as one struct, from ``(n, mean, var)`` of both arms."""
+    n_c, m_c, v_c, n_t, m_t, v_t = inputs
+    w = welch(n_c, m_c, v_c, n_t, m_t, v_t)
+    return F.struct(
+        F.lit(metric).alias("metric"),
+        n_c.cast("long").alias("n_control"),
+        n_t.cast("long").alias("n_test"),
+        m_c.alias("mean_control"),
+        m_t.alias("mean_test"),
+        (m_t - m_c).alias("diff"),
+        w["t"].alias("t"),
+        w["df"].alias("df"),
+        w["p_value"].alias("p_value"),
+    )
+
+
+def _tests_from_moments(moments: DataFrame, which: list[tuple[str, list[Column]]]) -> DataFrame:
+    """One row per (experiment, metric) from a single pass over the moments."""
+    cells = F.explode(F.array(*[_welch_struct(inputs, metric) for metric, inputs in which])).alias("w")
+    return moments.select("experiment_id", cells).select("experiment_id", "w.*")
+
+
 def linearized_ab_test(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """The Welch test on linearized likes for every experiment row."""
-    lin = linearized_values(user_ctr(feed, experiments))
-    tests = welch_by(lin, ["experiment_id"], F.col("lin"), "linearized_likes").drop("metric")
+    moments = arm_moments(user_ctr(feed, experiments), ["experiment_id"])
+    tests = _tests_from_moments(moments, [("linearized_likes", _linearized_inputs())]).drop("metric")
     return _per_experiment(experiments, tests, "linearized_likes").select(*TEST_COLUMNS)
 
 
 def experiment_analysis(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Both tests for every experiment: two rows each, with its kind."""
+    """Both tests for every experiment: two rows each, with its kind.  The
+    per-user table is aggregated once and both tests come from its moments."""
     validate_experiments(experiments)
-    users = user_ctr(feed, experiments)
-    ctr = welch_by(users, ["experiment_id"], F.col("ctr"), "ctr").drop("metric")
-    lin = welch_by(linearized_values(users), ["experiment_id"], F.col("lin"), "linearized_likes").drop("metric")
-    cols = ["experiment_id", "kind", "metric", *TEST_COLUMNS[2:]]
-    return (
-        _per_experiment(experiments, ctr, "ctr")
-        .unionByName(_per_experiment(experiments, lin, "linearized_likes"))
-        .select(*cols)
+    moments = arm_moments(user_ctr(feed, experiments), ["experiment_id"])
+    tests = _tests_from_moments(
+        moments, [("ctr", _ctr_inputs()), ("linearized_likes", _linearized_inputs())]
+    )
+    e = experiments.select("experiment_id", "kind")
+    metrics = e.select(
+        "experiment_id", "kind", F.explode(F.array(F.lit("ctr"), F.lit("linearized_likes"))).alias("metric")
+    )
+    t = metrics.join(tests, ["experiment_id", "metric"], "left")
+    return t.select(
+        "experiment_id",
+        "kind",
+        "metric",
+        F.coalesce("n_control", F.lit(0)).cast("long").alias("n_control"),
+        F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
+        *TEST_COLUMNS[4:],
     )
 
 

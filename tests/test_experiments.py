@@ -121,3 +121,31 @@ def test_assign_groups_is_deterministic_and_balanced(spark):
         assert got[uid] == int(digest[:8], 16) % 5
     sizes = [list(got.values()).count(g) for g in range(5)]
     assert min(sizes) > 900 and max(sizes) < 1100
+
+
+def test_moment_form_equals_per_user_linearization(spark, data_root):
+    import os
+
+    from feedpulse.plans import standard
+    from pyspark.sql import functions as F
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    feed = standard._feed(spark, data_dir)
+    experiments = standard._experiments(spark, data_dir)
+    users = ex.user_ctr(feed, experiments)
+    direct = {
+        r.experiment_id: r
+        for r in ex.welch_by(ex.linearized_values(users), ["experiment_id"], F.col("lin"), "linearized_likes").collect()
+    }
+    analysis = ex.experiment_analysis(feed, experiments).collect()
+    got = {r.experiment_id: r for r in analysis if r.metric == "linearized_likes"}
+    assert set(got) == set(direct) and len(analysis) == 2 * len(got)
+    for eid, d in direct.items():
+        g = got[eid]
+        assert (g.n_control, g.n_test) == (d.n_control, d.n_test)
+        for name in ("mean_control", "mean_test", "t", "df", "p_value"):
+            assert getattr(g, name) == pytest.approx(getattr(d, name), rel=1e-9, abs=1e-12)
+    ctr = {r.experiment_id: r for r in ex.ab_test(feed, experiments).collect()}
+    for r in analysis:
+        if r.metric == "ctr":
+            assert r.t == pytest.approx(ctr[r.experiment_id].t, rel=1e-12)
