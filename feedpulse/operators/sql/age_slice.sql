@@ -1,18 +1,18 @@
 -- The six counters of 2024-06-08 summed by exact age.
 WITH user_days AS (
 WITH feed AS (
-  SELECT CAST(time AS DATE) AS event_date, user_id, gender, age, os,
+  SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date, user_id, gender, age, os,
          COUNT(*) FILTER (WHERE action = 'view') AS views,
          COUNT(*) FILTER (WHERE action = 'like') AS likes
-  FROM feed_actions WHERE CAST(time AS DATE) = DATE '2024-06-08' GROUP BY ALL
+  FROM feed_actions WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) = DATE '2024-06-08' GROUP BY ALL
 ), day AS (
-  SELECT * FROM message_actions WHERE CAST(time AS DATE) = DATE '2024-06-08'
+  SELECT * FROM message_actions WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) = DATE '2024-06-08'
 ), sent AS (
-  SELECT CAST(time AS DATE) AS event_date, user_id, gender, age, os,
+  SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date, user_id, gender, age, os,
          COUNT(*) AS messages_sent, COUNT(DISTINCT receiver_id) AS users_sent
   FROM day GROUP BY ALL
 ), received AS (
-  SELECT CAST(time AS DATE) AS event_date, receiver_id AS user_id, gender, age, os,
+  SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date, receiver_id AS user_id, gender, age, os,
          COUNT(*) AS messages_received, COUNT(DISTINCT user_id) AS users_received
   FROM day WHERE receiver_id IS NOT NULL GROUP BY ALL
 ), keys AS (

@@ -2,11 +2,11 @@
 -- series, with every series' values and all events (feed events + messages).
 WITH feed_s AS (
   WITH d AS (
-    SELECT CAST(time AS DATE) AS date, COUNT(DISTINCT user_id) AS users_feed,
+    SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS date, COUNT(DISTINCT user_id) AS users_feed,
            COUNT(*) FILTER (WHERE action = 'view') AS views,
            COUNT(*) FILTER (WHERE action = 'like') AS likes
     FROM feed_actions
-    WHERE CAST(time AS DATE) BETWEEN DATE '2024-06-01' AND DATE '2024-06-08'
+    WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-06-01' AND DATE '2024-06-08'
     GROUP BY 1
   )
   SELECT date, users_feed, views, likes, views + likes AS events,
@@ -15,17 +15,17 @@ WITH feed_s AS (
   FROM d
 ),
 msg_s AS (
-  SELECT CAST(time AS DATE) AS date, COUNT(DISTINCT user_id) AS users_msg,
+  SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS date, COUNT(DISTINCT user_id) AS users_msg,
          COUNT(*) AS messages, COUNT(*) / COUNT(DISTINCT user_id) AS mpu
   FROM message_actions
-  WHERE CAST(time AS DATE) BETWEEN DATE '2024-06-01' AND DATE '2024-06-08'
+  WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-06-01' AND DATE '2024-06-08'
   GROUP BY 1
 ),
 dau_s AS (
   WITH active AS (
-    SELECT CAST(time AS DATE) AS date, user_id, os FROM feed_actions
+    SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS date, user_id, os FROM feed_actions
     UNION ALL
-    SELECT CAST(time AS DATE) AS date, user_id, os FROM message_actions
+    SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS date, user_id, os FROM message_actions
   )
   SELECT date, COUNT(DISTINCT user_id) AS users,
          COUNT(DISTINCT user_id) FILTER (WHERE os = 'iOS') AS users_ios,
@@ -36,9 +36,9 @@ dau_s AS (
 ),
 new_s AS (
   WITH rows_ AS (
-    SELECT 'feed' AS log, user_id, CAST(time AS DATE) AS d, source FROM feed_actions
+    SELECT 'feed' AS log, user_id, CAST(time AT TIME ZONE 'UTC' AS DATE) AS d, source FROM feed_actions
     UNION ALL
-    SELECT 'messenger', user_id, CAST(time AS DATE), source FROM message_actions
+    SELECT 'messenger', user_id, CAST(time AT TIME ZONE 'UTC' AS DATE), source FROM message_actions
   ),
   w AS (SELECT * FROM rows_ WHERE d BETWEEN DATE '2024-03-11' AND DATE '2024-06-08'),
   firsts AS (SELECT log, user_id, MIN(d) AS first_d FROM w GROUP BY 1, 2),

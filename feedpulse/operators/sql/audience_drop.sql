@@ -1,9 +1,9 @@
 -- Feed audience on 2024-05-11 per value of os, source, country and gender
 -- against the mean of 2024-05-04 .. 2024-05-10, with baseline users missing that day.
 WITH r AS (
-  SELECT CAST(time AS DATE) AS d, user_id, os, source, country, CAST(gender AS VARCHAR) AS gender
+  SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS d, user_id, os, source, country, CAST(gender AS VARCHAR) AS gender
   FROM feed_actions
-  WHERE CAST(time AS DATE) BETWEEN DATE '2024-05-04' AND DATE '2024-05-11'
+  WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-05-04' AND DATE '2024-05-11'
 ), v AS (
   SELECT d, user_id, 'os' AS dimension, os AS dimension_value FROM r
   UNION ALL SELECT d, user_id, 'source', source FROM r

@@ -2,16 +2,16 @@
 -- of the same source's other cohorts, within 2024-03-01 .. 2024-06-08.
 WITH r AS (
   SELECT user_id, time, source FROM feed_actions
-  WHERE CAST(time AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-06-08'
+  WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-06-08'
   UNION ALL
   SELECT user_id, time, source FROM message_actions
-  WHERE CAST(time AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-06-08'
+  WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-06-08'
 ), first_t AS (SELECT user_id, MIN(time) AS t0 FROM r GROUP BY 1),
 users AS (
-  SELECT f.user_id, CAST(f.t0 AS DATE) AS cohort_date, MIN(r.source) AS source
+  SELECT f.user_id, CAST(f.t0 AT TIME ZONE 'UTC' AS DATE) AS cohort_date, MIN(r.source) AS source
   FROM first_t f JOIN r ON r.user_id = f.user_id AND r.time = f.t0
   GROUP BY 1, 2
-), active AS (SELECT DISTINCT user_id, CAST(time AS DATE) AS d FROM r),
+), active AS (SELECT DISTINCT user_id, CAST(time AT TIME ZONE 'UTC' AS DATE) AS d FROM r),
 members AS (
   SELECT c.campaign_id, u.user_id, u.cohort_date,
          CASE WHEN u.cohort_date BETWEEN c.start_date AND c.end_date THEN 'campaign' ELSE 'baseline' END AS cohort

@@ -1,7 +1,7 @@
 -- Daily feed metrics outside the interquartile fences of the four calendar
 -- days before them (linear-interpolation quartiles, 1.5 IQR, strict).
 WITH d AS (
-  SELECT CAST(time AS DATE) AS date, COUNT(DISTINCT user_id) AS users_feed,
+  SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS date, COUNT(DISTINCT user_id) AS users_feed,
          COUNT(*) FILTER (WHERE action = 'view') AS views,
          COUNT(*) FILTER (WHERE action = 'like') AS likes
   FROM feed_actions GROUP BY 1

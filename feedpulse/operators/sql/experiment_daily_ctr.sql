@@ -13,7 +13,7 @@ WITH arms AS (
          COUNT(*) FILTER (WHERE f.action = 'view') AS views,
          COUNT(*) FILTER (WHERE f.action = 'like') AS likes
   FROM grid g LEFT JOIN feed_actions f
-    ON f.exp_group = g.exp_group AND CAST(f.time AS DATE) = g.date
+    ON f.exp_group = g.exp_group AND CAST(f.time AT TIME ZONE 'UTC' AS DATE) = g.date
   GROUP BY 1, 2, 3
 )
 SELECT experiment_id, date, role, users, views, likes,

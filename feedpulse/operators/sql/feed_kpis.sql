@@ -1,6 +1,6 @@
 -- Feed metrics of 2024-06-08: distinct users, views, likes and CTR (percent,
 -- two decimals, ties to even).
-WITH day AS (SELECT * FROM feed_actions WHERE CAST(time AS DATE) = DATE '2024-06-08'),
+WITH day AS (SELECT * FROM feed_actions WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) = DATE '2024-06-08'),
 agg AS (
   SELECT COUNT(DISTINCT user_id) AS dau,
          COUNT(*) FILTER (WHERE action = 'view') AS views,

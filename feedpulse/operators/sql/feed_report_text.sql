@@ -6,7 +6,7 @@ SELECT date AS report_date,
        'Likes: ' || format('{:,}', likes) || chr(10) ||
        'CTR: ' || COALESCE(printf('%.2f', round(ctr, 2)) || '%', 'n/a') AS text
 FROM (
-  WITH day AS (SELECT * FROM feed_actions WHERE CAST(time AS DATE) = DATE '2024-06-08'),
+  WITH day AS (SELECT * FROM feed_actions WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) = DATE '2024-06-08'),
   agg AS (
     SELECT COUNT(DISTINCT user_id) AS dau,
            COUNT(*) FILTER (WHERE action = 'view') AS views,

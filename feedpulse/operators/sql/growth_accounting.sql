@@ -1,8 +1,8 @@
 -- Weekly active users of 2024-03-01 .. 2024-06-08 split into new, retained and
 -- returned, with the users gone since the previous week.
 WITH r AS (
-  SELECT user_id, CAST(time AS DATE) AS d FROM feed_actions
-  UNION ALL SELECT user_id, CAST(time AS DATE) FROM message_actions
+  SELECT user_id, CAST(time AT TIME ZONE 'UTC' AS DATE) AS d FROM feed_actions
+  UNION ALL SELECT user_id, CAST(time AT TIME ZONE 'UTC' AS DATE) FROM message_actions
 ), uw AS (
   SELECT DISTINCT user_id, CAST(date_trunc('week', d) AS DATE) AS wk FROM r
   WHERE d BETWEEN DATE '2024-03-01' AND DATE '2024-06-08'

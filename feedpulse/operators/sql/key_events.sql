@@ -1,5 +1,5 @@
 -- Views, likes and unrounded CTR per day, per ISO week and per month.
-WITH d AS (SELECT CAST(time AS DATE) AS day, action FROM feed_actions),
+WITH d AS (SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, action FROM feed_actions),
 p AS (
   SELECT 'day' AS grain, day AS period_start, action FROM d
   UNION ALL SELECT 'week', CAST(date_trunc('week', day) AS DATE), action FROM d

@@ -2,8 +2,8 @@
 -- judged on the whole app over 2024-03-11 .. 2024-06-08.
 WITH w AS (
   SELECT user_id, d, source FROM (
-    SELECT user_id, CAST(time AS DATE) AS d, source FROM feed_actions
-    UNION ALL SELECT user_id, CAST(time AS DATE), source FROM message_actions)
+    SELECT user_id, CAST(time AT TIME ZONE 'UTC' AS DATE) AS d, source FROM feed_actions
+    UNION ALL SELECT user_id, CAST(time AT TIME ZONE 'UTC' AS DATE), source FROM message_actions)
   WHERE d BETWEEN DATE '2024-03-11' AND DATE '2024-06-08'
 ),
 u AS (

@@ -1,9 +1,9 @@
 -- New users per date from 2024-06-01 to 2024-06-08 by source, with first use
 -- judged in each log separately over 2024-03-11 .. 2024-06-08.
 WITH rows_ AS (
-  SELECT 'feed' AS log, user_id, CAST(time AS DATE) AS d, source FROM feed_actions
+  SELECT 'feed' AS log, user_id, CAST(time AT TIME ZONE 'UTC' AS DATE) AS d, source FROM feed_actions
   UNION ALL
-  SELECT 'messenger', user_id, CAST(time AS DATE), source FROM message_actions
+  SELECT 'messenger', user_id, CAST(time AT TIME ZONE 'UTC' AS DATE), source FROM message_actions
 ),
 w AS (SELECT * FROM rows_ WHERE d BETWEEN DATE '2024-03-11' AND DATE '2024-06-08'),
 firsts AS (SELECT log, user_id, MIN(d) AS first_d FROM w GROUP BY 1, 2),

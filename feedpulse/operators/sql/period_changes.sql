@@ -1,7 +1,7 @@
 -- Day-over-day and week-over-week relative change of each daily feed metric,
 -- against exactly one and seven calendar days earlier.
 WITH d AS (
-  SELECT CAST(time AS DATE) AS date, COUNT(DISTINCT user_id) AS users_feed,
+  SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS date, COUNT(DISTINCT user_id) AS users_feed,
          COUNT(*) FILTER (WHERE action = 'view') AS views,
          COUNT(*) FILTER (WHERE action = 'like') AS likes
   FROM feed_actions GROUP BY 1

@@ -1,6 +1,6 @@
 -- Per date, users of only the feed, only the messenger (as senders), or both.
-WITH f AS (SELECT DISTINCT CAST(time AS DATE) AS date, user_id FROM feed_actions),
-m AS (SELECT DISTINCT CAST(time AS DATE) AS date, user_id FROM message_actions),
+WITH f AS (SELECT DISTINCT CAST(time AT TIME ZONE 'UTC' AS DATE) AS date, user_id FROM feed_actions),
+m AS (SELECT DISTINCT CAST(time AT TIME ZONE 'UTC' AS DATE) AS date, user_id FROM message_actions),
 u AS (
   SELECT COALESCE(f.date, m.date) AS date,
          CASE WHEN f.user_id IS NOT NULL AND m.user_id IS NOT NULL THEN 'both'

@@ -1,16 +1,16 @@
 -- The six daily counters summed by each of gender, age, os, source, country
 -- and city, for every date of the logs; user-days keyed by all six attributes.
 WITH feed AS (
-  SELECT CAST(time AS DATE) AS event_date, user_id, gender, age, os, source, country, city,
+  SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date, user_id, gender, age, os, source, country, city,
          COUNT(*) FILTER (WHERE action = 'view') AS views,
          COUNT(*) FILTER (WHERE action = 'like') AS likes
   FROM feed_actions GROUP BY ALL
 ), sent AS (
-  SELECT CAST(time AS DATE) AS event_date, user_id, gender, age, os, source, country, city,
+  SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date, user_id, gender, age, os, source, country, city,
          COUNT(*) AS messages_sent, COUNT(DISTINCT receiver_id) AS users_sent
   FROM message_actions GROUP BY ALL
 ), received AS (
-  SELECT CAST(time AS DATE) AS event_date, receiver_id AS user_id, gender, age, os, source, country, city,
+  SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date, receiver_id AS user_id, gender, age, os, source, country, city,
          COUNT(*) AS messages_received, COUNT(DISTINCT user_id) AS users_received
   FROM message_actions WHERE receiver_id IS NOT NULL GROUP BY ALL
 ), keys AS (

@@ -10,6 +10,6 @@ SELECT a.experiment_id, a.exp_group, a.role, f.user_id,
        COUNT(*) FILTER (WHERE f.action = 'view') AS views,
        COUNT(*) FILTER (WHERE f.action = 'like') / COUNT(*) FILTER (WHERE f.action = 'view') AS ctr
 FROM feed_actions f JOIN arms a
-  ON f.exp_group = a.exp_group AND CAST(f.time AS DATE) BETWEEN a.start_date AND a.end_date
+  ON f.exp_group = a.exp_group AND CAST(f.time AT TIME ZONE 'UTC' AS DATE) BETWEEN a.start_date AND a.end_date
 GROUP BY 1, 2, 3, 4
 HAVING COUNT(*) FILTER (WHERE f.action = 'view') > 0
