@@ -366,7 +366,24 @@ def app_report_text_from(changes: DataFrame, daily: DataFrame, run_date: dt.date
 
 def feed_report_text(feed: DataFrame, run_date: str | dt.date) -> DataFrame:
     """One row: the five-line summary of D-1's feed metrics."""
-    k = feed_kpis(feed, run_date)
+    return feed_report_text_from(feed_kpis(feed, run_date))
+
+
+def kpis_from_trend(trend: DataFrame, run_date: str | dt.date) -> DataFrame:
+    """The one-row KPIs of D-1 taken from the trend, which holds the same
+    metrics per date: zeros and NULL CTR when D-1 has no row."""
+    day = as_date(run_date) - dt.timedelta(days=1)
+    spark = trend.sparkSession
+    one = spark.range(1).select(F.lit(day).alias("date"))
+    return one.join(F.broadcast(trend), "date", "left").select(
+        "date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("dau", "views", "likes")],
+        "ctr",
+    )
+
+
+def feed_report_text_from(kpis: DataFrame) -> DataFrame:
+    """The five-line summary of a one-row KPI frame."""
     ctr = F.coalesce(F.concat(two_decimals("ctr"), F.lit("%")), F.lit("n/a"))
     text = F.concat_ws(
         "\n",
@@ -376,7 +393,7 @@ def feed_report_text(feed: DataFrame, run_date: str | dt.date) -> DataFrame:
         F.concat(F.lit("Likes: "), thousands("likes")),
         F.concat(F.lit("CTR: "), ctr),
     )
-    return k.select(F.col("date").alias("report_date"), text.alias("text"))
+    return kpis.select(F.col("date").alias("report_date"), text.alias("text"))
 
 
 # Series plotted in thousands; every other series is plotted as is.

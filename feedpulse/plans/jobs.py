@@ -125,10 +125,12 @@ def feed_report_job(
     feed: DataFrame, run_date: str | dt.date, outbox: str, charts: str
 ) -> DataFrame:
     """The daily feed report: write the summary text to the outbox and the
-    'feed' chart points beside it under the run's id; return the trend."""
+    'feed' chart points beside it under the run's id; return the trend.  The
+    log is scanned once: yesterday's KPIs are the trend's last day."""
     run_id = feed_report_run_id(run_date)
     trend = reports.feed_trend(feed, run_date).cache()
-    write_outbox(outbox_rows(reports.feed_report_text(feed, run_date), run_id, "report_text"), outbox)
+    text = reports.feed_report_text_from(reports.kpis_from_trend(trend, run_date))
+    write_outbox(outbox_rows(text, run_id, "report_text"), outbox)
     write_charts(reports.chart_points(trend, "feed", [(p, p) for p in ("dau", "views", "likes", "ctr")]), run_id, charts)
     return trend
 

@@ -69,3 +69,19 @@ def test_day_labels_and_thousands_in_chart_points(spark):
     assert pts[("feed", "ctr", "ctr", dt.date(2024, 6, 8))] == (" 8 Jun", None)
     assert pts[("messenger", "messages", "messages", dt.date(2024, 6, 8))] == (" 8 Jun", 1.0)
     assert ("app", "events", "all_events", dt.date(2024, 6, 7)) not in pts
+
+
+def test_feed_report_job_writes_the_summary_of_yesterday(spark):
+    from feedpulse.plans import jobs
+    from feedpulse.session import fresh_subdir
+    from feedpulse.sources.sinks import read_outbox
+
+    rows = [("2024-06-03 10:00:00", u, "view", 0, 30, "iOS", "ads", 1) for u in range(1, 4)]
+    busy = rows + [("2024-06-08 09:00:00", 7, a, 0, 30, "iOS", "ads", 1) for a in ("view", "view", "like", "share")]
+    for data, run_date in ((busy, "2024-06-09"), (rows, "2024-06-09"), (busy, "2024-06-04")):
+        feed = feed_frame(spark, data)
+        base = fresh_subdir(spark, "feed-report-test")
+        trend = jobs.feed_report_job(feed, run_date, f"{base}/outbox", f"{base}/charts")
+        assert trend.count() >= 1
+        stored = [r.text for r in read_outbox(spark, f"{base}/outbox").collect()]
+        assert stored == [reports.feed_report_text(feed, run_date).collect()[0].text]
