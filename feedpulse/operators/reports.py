@@ -223,11 +223,44 @@ def new_users(
     return _count_new(first_use, first, last)
 
 
+def user_activity(
+    feed: DataFrame, messages: DataFrame, first: str | dt.date, last: str | dt.date
+) -> DataFrame:
+    """User-days of both services in ``[first, last]``: feed views and likes,
+    messages sent, and whether the user's rows that day carried os 'iOS' or
+    'Android' and source 'ads' or 'organic'.  Stored daily, this compact table
+    lets the app report read 90 days of user-days instead of 90 days of raw
+    rows."""
+    first, last = as_date(first), as_date(last)
+
+    def side(rows: DataFrame, service: str) -> DataFrame:
+        is_feed = service == "feed"
+        return (
+            rows.where(dates_between("time", first, last))
+            .groupBy(event_date("time").alias("event_date"), "user_id")
+            .agg(
+                (count_where(is_action("action", "view")) if is_feed else F.lit(0).cast("long")).alias("views"),
+                (count_where(is_action("action", "like")) if is_feed else F.lit(0).cast("long")).alias("likes"),
+                (F.lit(0).cast("long") if is_feed else F.count(F.lit(1))).alias("messages"),
+                F.bool_or(is_action("os", "iOS")).alias("ios"),
+                F.bool_or(is_action("os", "Android")).alias("android"),
+                F.bool_or(is_action("source", "ads")).alias("ads"),
+                F.bool_or(is_action("source", "organic")).alias("organic"),
+            )
+            .select("event_date", F.lit(service).alias("service"), "user_id", "views", "likes", "messages",
+                    "ios", "android", "ads", "organic")
+        )
+
+    return side(feed, "feed").unionByName(side(messages, "messenger"))
+
+
 class DailySeries:
     """The four daily series of the app report for one run date.
 
     Each has at most one row per day of its eight-day range; a job may cache
-    them, since the text, the changes and the charts all read them."""
+    them, since the text, the changes and the charts all read them.  Built
+    from the raw logs, or with ``from_activity`` from the stored user-day
+    activity table, which gives the same series."""
 
     def __init__(self, feed: DataFrame, messages: DataFrame, run_date: str | dt.date):
         self.run_date = as_date(run_date)
@@ -236,6 +269,57 @@ class DailySeries:
         self.dau = dau_by_os(feed, messages, run_date)
         self.new = new_users(feed, messages, run_date)
 
+    @classmethod
+    def from_activity(cls, activity: DataFrame, run_date: str | dt.date) -> "DailySeries":
+        """The series from user-day activity holding at least ``[D-90, D-1]``."""
+        s = cls.__new__(cls)
+        s.run_date = as_date(run_date)
+        first, last = _window(run_date, DAILY_DAYS)
+        lo, hi = _window(run_date, LOOKBACK_DAYS)
+        recent = activity.where(F.col("event_date").between(F.lit(first), F.lit(last)))
+        feed = recent.where(F.col("service") == "feed").groupBy(F.col("event_date").alias("date")).agg(
+            F.count(F.lit(1)).alias("users"),
+            F.sum("views").cast("long").alias("views"),
+            F.sum("likes").cast("long").alias("likes"),
+        )
+        s.feed = feed.select(
+            "date",
+            F.col("users").alias("users_feed"),
+            "views",
+            "likes",
+            (F.col("views") + F.col("likes")).alias("events"),
+            ratio("likes", "views", 100.0).alias("ctr"),
+            ratio("likes", "users").alias("lpu"),
+            ratio("views", "users").alias("vpu"),
+        )
+        s.messenger = (
+            recent.where(F.col("service") == "messenger")
+            .groupBy(F.col("event_date").alias("date"))
+            .agg(F.count(F.lit(1)).alias("users_msg"), F.sum("messages").cast("long").alias("messages"))
+            .withColumn("mpu", ratio("messages", "users_msg"))
+        )
+        s.dau = (
+            recent.groupBy(F.col("event_date").alias("date"), "user_id")
+            .agg(F.bool_or("ios").alias("ios"), F.bool_or("android").alias("android"))
+            .groupBy("date")
+            .agg(
+                F.count(F.lit(1)).alias("users"),
+                count_where(F.col("ios")).alias("users_ios"),
+                count_where(F.col("android")).alias("users_android"),
+            )
+        )
+        first_use = (
+            activity.where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
+            .groupBy("service", "user_id")
+            .agg(
+                F.min("event_date").alias("first_date"),
+                F.bool_or("ads").alias("ads"),
+                F.bool_or("organic").alias("organic"),
+            )
+        )
+        s.new = _count_new(first_use, first, last)
+        return s
+
     def cache(self) -> "DailySeries":
         for df in (self.feed, self.messenger, self.dau, self.new):
             df.cache()

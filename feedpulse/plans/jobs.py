@@ -27,6 +27,8 @@ from feedpulse.sources.sinks import (
     overwrite_partitions,
     read_outbox,
     read_slices,
+    read_activity,
+    write_activity,
     write_daily,
     write_outbox,
 )
@@ -136,13 +138,28 @@ def feed_report_job(
 
 
 def app_report_job(
-    feed: DataFrame, messages: DataFrame, run_date: str | dt.date, outbox: str, charts: str
+    feed: DataFrame,
+    messages: DataFrame,
+    run_date: str | dt.date,
+    outbox: str,
+    charts: str,
+    activity: str | None = None,
 ) -> DataFrame:
     """The daily whole-app report: write the text report and the points of the
     'app', 'feed_app' and 'messenger' figures; return the fourteen KPI rows.
-    The four daily series are computed once and shared by all outputs."""
+    The four daily series are computed once and shared by all outputs.
+
+    With ``activity``, the path of the user-day activity table kept by
+    ``activity_job``, the run first stores D-1's user-days there and builds
+    the series from the table's last 90 days instead of rescanning 90 days
+    of raw logs."""
     run_id = app_report_run_id(run_date)
-    series = reports.DailySeries(feed, messages, run_date).cache()
+    if activity is None:
+        series = reports.DailySeries(feed, messages, run_date)
+    else:
+        activity_job(feed, messages, run_date, activity)
+        series = reports.DailySeries.from_activity(read_activity(feed.sparkSession, activity), run_date)
+    series = series.cache()
     changes = reports.kpi_changes_from(series).cache()
     daily = reports.app_daily_from(series)
     text = reports.app_report_text_from(changes, daily, series.run_date)
@@ -151,6 +168,17 @@ def app_report_job(
     return changes
 
 
+def activity_job(
+    feed: DataFrame, messages: DataFrame, run_date: str | dt.date, table: str, days: int = 1
+) -> None:
+    """Store the user-day activity of the ``days`` dates before ``run_date``
+    (D-1 by default), replacing those date partitions; a backfill passes a
+    longer ``days``."""
+    last = as_date(run_date) - dt.timedelta(days=1)
+    first = last - dt.timedelta(days=days - 1)
+    write_activity(reports.user_activity(feed, messages, first, last), table)
+
+
 def alert_job(
     feed: DataFrame, messages: DataFrame, run_ts: str | dt.datetime, outbox: str
 ) -> DataFrame:

@@ -122,6 +122,22 @@ SLICES = T.StructType(
     ]
 )
 
+# Stored user-day activity of both services: one partition per event_date.
+ACTIVITY = T.StructType(
+    [
+        _f("event_date", T.DateType()),
+        _f("service", T.StringType()),
+        _f("user_id", T.LongType()),
+        _f("views", T.LongType()),
+        _f("likes", T.LongType()),
+        _f("messages", T.LongType()),
+        _f("ios", T.BooleanType()),
+        _f("android", T.BooleanType()),
+        _f("ads", T.BooleanType()),
+        _f("organic", T.BooleanType()),
+    ]
+)
+
 # The outbox that replaces chat delivery: one partition per run_id.
 OUTBOX = T.StructType(
     [_f("run_id", T.StringType()), _f("kind", T.StringType()), _f("text", T.StringType())]

@@ -85,3 +85,29 @@ def test_feed_report_job_writes_the_summary_of_yesterday(spark):
         assert trend.count() >= 1
         stored = [r.text for r in read_outbox(spark, f"{base}/outbox").collect()]
         assert stored == [reports.feed_report_text(feed, run_date).collect()[0].text]
+
+
+def test_series_from_activity_table_equal_series_from_logs(spark, data_root):
+    import os
+
+    from feedpulse.plans import jobs, standard
+    from feedpulse.session import fresh_subdir
+    from feedpulse.sources.sinks import read_activity
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    feed, messages = standard._logs(spark, data_dir)
+    table = fresh_subdir(spark, "activity-test")
+    # Backfill the 90 days before the day the run will add itself.
+    jobs.activity_job(feed, messages, "2024-06-08", table, days=89)
+    base = fresh_subdir(spark, "app-report-test")
+    via_table = jobs.app_report_job(feed, messages, "2024-06-09", f"{base}/outbox", f"{base}/charts", table)
+    direct = reports.kpi_changes(feed, messages, "2024-06-09")
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: r[0])
+
+    assert rows(via_table) == rows(direct)
+    s = reports.DailySeries.from_activity(read_activity(spark, table), "2024-06-09")
+    assert rows(reports.app_daily_from(s)) == rows(reports.app_daily(feed, messages, "2024-06-09"))
+    texts = spark.read.parquet(f"{base}/outbox").collect()
+    assert [r.text for r in texts] == [reports.app_report_text(feed, messages, "2024-06-09").collect()[0].text]
