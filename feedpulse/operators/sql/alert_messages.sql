@@ -27,8 +27,8 @@ agg AS (
          CAST(COUNT(*) FILTER (WHERE s.action = 'view') AS DOUBLE) AS views,
          CAST(COUNT(*) FILTER (WHERE s.action = 'like') AS DOUBLE) AS likes,
          CASE WHEN COUNT(*) FILTER (WHERE s.action = 'view') = 0 THEN NULL
-              ELSE ROUND_EVEN(100.0 * COUNT(*) FILTER (WHERE s.action = 'like')
-                              / COUNT(*) FILTER (WHERE s.action = 'view'), 2) END AS ctr
+              ELSE ROUND_EVEN(COUNT(*) FILTER (WHERE s.action = 'like')
+                              / COUNT(*) FILTER (WHERE s.action = 'view') * 100.0, 2) END AS ctr
   FROM cats c CROSS JOIN bins b
   LEFT JOIN s ON s.split = c.split AND s.category = c.category AND s.bin_start = b.bin_start
   GROUP BY 1, 2, 3
@@ -41,15 +41,14 @@ t AS (
   SELECT service, split, category, metric,
          list(value ORDER BY bin_start) FILTER (WHERE bin_start < TIMESTAMPTZ '2024-06-08 23:45:00+00') AS history,
          max(value) FILTER (WHERE bin_start = TIMESTAMPTZ '2024-06-08 23:45:00+00') AS current_x,
-         quantile_cont(value, 0.25) FILTER (WHERE bin_start < TIMESTAMPTZ '2024-06-08 23:45:00+00') AS q25,
-         quantile_cont(value, 0.75) FILTER (WHERE bin_start < TIMESTAMPTZ '2024-06-08 23:45:00+00') AS q75,
          count(value) AS n_values
   FROM metric_bins GROUP BY 1, 2, 3, 4
 ),
 f AS (
   SELECT service, metric, split, category, TIMESTAMPTZ '2024-06-08 23:45:00+00' AS bin_start,
          history, current_x, q25 - 1.5 * (q75 - q25) AS lower, q75 + 1.5 * (q75 - q25) AS upper
-  FROM t WHERE n_values = 5
+  FROM (SELECT *, hs[1] + 0.75 * (hs[2] - hs[1]) AS q25, hs[3] + 0.25 * (hs[4] - hs[3]) AS q75
+        FROM (SELECT *, list_sort(history) AS hs FROM t)) WHERE n_values = 5
 )
 SELECT * FROM f WHERE current_x < lower OR current_x > upper
 )
@@ -86,15 +85,14 @@ t AS (
   SELECT service, split, category, metric,
          list(value ORDER BY bin_start) FILTER (WHERE bin_start < TIMESTAMPTZ '2024-06-08 23:45:00+00') AS history,
          max(value) FILTER (WHERE bin_start = TIMESTAMPTZ '2024-06-08 23:45:00+00') AS current_x,
-         quantile_cont(value, 0.25) FILTER (WHERE bin_start < TIMESTAMPTZ '2024-06-08 23:45:00+00') AS q25,
-         quantile_cont(value, 0.75) FILTER (WHERE bin_start < TIMESTAMPTZ '2024-06-08 23:45:00+00') AS q75,
          count(value) AS n_values
   FROM metric_bins GROUP BY 1, 2, 3, 4
 ),
 f AS (
   SELECT service, metric, split, category, TIMESTAMPTZ '2024-06-08 23:45:00+00' AS bin_start,
          history, current_x, q25 - 1.5 * (q75 - q25) AS lower, q75 + 1.5 * (q75 - q25) AS upper
-  FROM t WHERE n_values = 5
+  FROM (SELECT *, hs[1] + 0.75 * (hs[2] - hs[1]) AS q25, hs[3] + 0.25 * (hs[4] - hs[3]) AS q75
+        FROM (SELECT *, list_sort(history) AS hs FROM t)) WHERE n_values = 5
 )
 SELECT * FROM f WHERE current_x < lower OR current_x > upper
 )

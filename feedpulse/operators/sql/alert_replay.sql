@@ -23,8 +23,8 @@ feed_grid AS (
          CAST(COUNT(*) FILTER (WHERE s.action = 'view') AS DOUBLE) AS views,
          CAST(COUNT(*) FILTER (WHERE s.action = 'like') AS DOUBLE) AS likes,
          CASE WHEN COUNT(*) FILTER (WHERE s.action = 'view') = 0 THEN NULL
-              ELSE ROUND_EVEN(100.0 * COUNT(*) FILTER (WHERE s.action = 'like')
-                              / COUNT(*) FILTER (WHERE s.action = 'view'), 2) END AS ctr
+              ELSE ROUND_EVEN(COUNT(*) FILTER (WHERE s.action = 'like')
+                              / COUNT(*) FILTER (WHERE s.action = 'view') * 100.0, 2) END AS ctr
   FROM feed_grid g LEFT JOIN feed_split s
     ON s.run_ts = g.run_ts AND s.split = g.split AND s.category = g.category AND s.bin_start = g.bin_start
   GROUP BY 1, 2, 3, 4
@@ -60,14 +60,13 @@ t AS (
   SELECT run_ts, service, split, category, metric,
          list(value ORDER BY bin_start) FILTER (WHERE bin_start < run_ts - INTERVAL 15 MINUTE) AS history,
          max(value) FILTER (WHERE bin_start = run_ts - INTERVAL 15 MINUTE) AS current_x,
-         quantile_cont(value, 0.25) FILTER (WHERE bin_start < run_ts - INTERVAL 15 MINUTE) AS q25,
-         quantile_cont(value, 0.75) FILTER (WHERE bin_start < run_ts - INTERVAL 15 MINUTE) AS q75,
          count(value) AS n_values
   FROM all_bins GROUP BY 1, 2, 3, 4, 5
 ),
 f AS (
   SELECT run_ts, service, metric, split, category, run_ts - INTERVAL 15 MINUTE AS bin_start,
          history, current_x, q25 - 1.5 * (q75 - q25) AS lower, q75 + 1.5 * (q75 - q25) AS upper
-  FROM t WHERE n_values = 5
+  FROM (SELECT *, hs[1] + 0.75 * (hs[2] - hs[1]) AS q25, hs[3] + 0.25 * (hs[4] - hs[3]) AS q75
+        FROM (SELECT *, list_sort(history) AS hs FROM t)) WHERE n_values = 5
 )
 SELECT * FROM f WHERE current_x < lower OR current_x > upper

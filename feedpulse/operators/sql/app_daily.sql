@@ -10,7 +10,7 @@ WITH feed_s AS (
     GROUP BY 1
   )
   SELECT date, users_feed, views, likes, views + likes AS events,
-         CASE WHEN views = 0 THEN NULL ELSE 100.0 * likes / views END AS ctr,
+         CASE WHEN views = 0 THEN NULL ELSE likes / views * 100.0 END AS ctr,
          likes / users_feed AS lpu, views / users_feed AS vpu
   FROM d
 ),

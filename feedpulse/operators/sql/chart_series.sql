@@ -5,8 +5,8 @@ WITH trend AS (
          COUNT(*) FILTER (WHERE action = 'view') AS views,
          COUNT(*) FILTER (WHERE action = 'like') AS likes,
          CASE WHEN COUNT(*) FILTER (WHERE action = 'view') = 0 THEN NULL
-              ELSE ROUND_EVEN(100.0 * COUNT(*) FILTER (WHERE action = 'like')
-                              / COUNT(*) FILTER (WHERE action = 'view'), 2) END AS ctr
+              ELSE ROUND_EVEN(COUNT(*) FILTER (WHERE action = 'like')
+                              / COUNT(*) FILTER (WHERE action = 'view') * 100.0, 2) END AS ctr
   FROM feed_actions
   WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-06-02' AND DATE '2024-06-08'
   GROUP BY 1
@@ -20,7 +20,7 @@ WITH trend AS (
     GROUP BY 1
   )
   SELECT date, users_feed, views, likes, views + likes AS events,
-         CASE WHEN views = 0 THEN NULL ELSE 100.0 * likes / views END AS ctr,
+         CASE WHEN views = 0 THEN NULL ELSE likes / views * 100.0 END AS ctr,
          likes / users_feed AS lpu, views / users_feed AS vpu
   FROM d
 ), msg_s AS (
@@ -40,7 +40,7 @@ WITH trend AS (
       GROUP BY 1
     )
     SELECT date, users_feed, views, likes, views + likes AS events,
-           CASE WHEN views = 0 THEN NULL ELSE 100.0 * likes / views END AS ctr,
+           CASE WHEN views = 0 THEN NULL ELSE likes / views * 100.0 END AS ctr,
            likes / users_feed AS lpu, views / users_feed AS vpu
     FROM d
   ),

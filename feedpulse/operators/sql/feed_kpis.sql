@@ -9,5 +9,5 @@ agg AS (
 )
 SELECT DATE '2024-06-08' AS date, dau, views, likes,
        CASE WHEN views = 0 THEN NULL
-            ELSE ROUND_EVEN(100.0 * likes / views, 2) END AS ctr
+            ELSE ROUND_EVEN(likes / views * 100.0, 2) END AS ctr
 FROM agg

@@ -21,8 +21,8 @@ agg AS (
          CAST(COUNT(*) FILTER (WHERE s.action = 'view') AS DOUBLE) AS views,
          CAST(COUNT(*) FILTER (WHERE s.action = 'like') AS DOUBLE) AS likes,
          CASE WHEN COUNT(*) FILTER (WHERE s.action = 'view') = 0 THEN NULL
-              ELSE ROUND_EVEN(100.0 * COUNT(*) FILTER (WHERE s.action = 'like')
-                              / COUNT(*) FILTER (WHERE s.action = 'view'), 2) END AS ctr
+              ELSE ROUND_EVEN(COUNT(*) FILTER (WHERE s.action = 'like')
+                              / COUNT(*) FILTER (WHERE s.action = 'view') * 100.0, 2) END AS ctr
   FROM cats c CROSS JOIN bins b
   LEFT JOIN s ON s.split = c.split AND s.category = c.category AND s.bin_start = b.bin_start
   GROUP BY 1, 2, 3

@@ -4,8 +4,8 @@ SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS date, COUNT(DISTINCT user_id) AS
        COUNT(*) FILTER (WHERE action = 'view') AS views,
        COUNT(*) FILTER (WHERE action = 'like') AS likes,
        CASE WHEN COUNT(*) FILTER (WHERE action = 'view') = 0 THEN NULL
-            ELSE ROUND_EVEN(100.0 * COUNT(*) FILTER (WHERE action = 'like')
-                            / COUNT(*) FILTER (WHERE action = 'view'), 2) END AS ctr
+            ELSE ROUND_EVEN(COUNT(*) FILTER (WHERE action = 'like')
+                            / COUNT(*) FILTER (WHERE action = 'view') * 100.0, 2) END AS ctr
 FROM feed_actions
 WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-06-02' AND DATE '2024-06-08'
 GROUP BY 1

@@ -15,7 +15,7 @@ SELECT b.bin_start, COUNT(DISTINCT r.user_id) AS users,
        COUNT(*) FILTER (WHERE r.action = 'view') AS views,
        COUNT(*) FILTER (WHERE r.action = 'like') AS likes,
        CASE WHEN COUNT(*) FILTER (WHERE r.action = 'view') = 0 THEN NULL
-            ELSE 100.0 * COUNT(*) FILTER (WHERE r.action = 'like')
-                 / COUNT(*) FILTER (WHERE r.action = 'view') END AS ctr
+            ELSE COUNT(*) FILTER (WHERE r.action = 'like')
+                 / COUNT(*) FILTER (WHERE r.action = 'view') * 100.0 END AS ctr
 FROM bins b LEFT JOIN r ON r.bin_start = b.bin_start
 GROUP BY 1

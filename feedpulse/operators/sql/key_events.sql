@@ -9,6 +9,6 @@ SELECT grain, period_start,
        COUNT(*) FILTER (WHERE action = 'view') AS views,
        COUNT(*) FILTER (WHERE action = 'like') AS likes,
        CASE WHEN COUNT(*) FILTER (WHERE action = 'view') = 0 THEN NULL
-            ELSE 100.0 * COUNT(*) FILTER (WHERE action = 'like')
-                 / COUNT(*) FILTER (WHERE action = 'view') END AS ctr
+            ELSE COUNT(*) FILTER (WHERE action = 'like')
+                 / COUNT(*) FILTER (WHERE action = 'view') * 100.0 END AS ctr
 FROM p GROUP BY 1, 2

@@ -14,6 +14,6 @@ SELECT split, category, bin_start, COUNT(DISTINCT user_id) AS users,
        COUNT(*) FILTER (WHERE action = 'view') AS views,
        COUNT(*) FILTER (WHERE action = 'like') AS likes,
        CASE WHEN COUNT(*) FILTER (WHERE action = 'view') = 0 THEN NULL
-            ELSE ROUND_EVEN(100.0 * COUNT(*) FILTER (WHERE action = 'like')
-                            / COUNT(*) FILTER (WHERE action = 'view'), 2) END AS ctr
+            ELSE ROUND_EVEN(COUNT(*) FILTER (WHERE action = 'like')
+                            / COUNT(*) FILTER (WHERE action = 'view') * 100.0, 2) END AS ctr
 FROM s GROUP BY 1, 2, 3

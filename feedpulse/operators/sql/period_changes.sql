@@ -8,7 +8,7 @@ WITH d AS (
 ), s AS (
   SELECT date, CAST(users_feed AS DOUBLE) AS users_feed, CAST(views AS DOUBLE) AS views,
          CAST(likes AS DOUBLE) AS likes,
-         CASE WHEN views = 0 THEN NULL ELSE 100.0 * likes / views END AS ctr,
+         CASE WHEN views = 0 THEN NULL ELSE likes / views * 100.0 END AS ctr,
          likes / users_feed AS lpu, views / users_feed AS vpu
   FROM d
 ), l AS (
