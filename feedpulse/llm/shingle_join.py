@@ -253,7 +253,7 @@ def similar_groups(
     apart = apart.where((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _alike_in_size("x.n", "y.n", percent))
     rest = _verified(worth_comparing(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))), docs, shingle_words, percent)
 
-    groups = connected_components(joined.union(rest))
+    groups = connected_components(joined.toDF("a", "b").union(rest))
     result = sets.select("id", "n", *same_set[:2]).join(copies, same_set, "left")
     result = result.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = result.where("component is not null").groupBy("component").agg(F.min("id").alias("lowest"))
