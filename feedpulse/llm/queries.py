@@ -4,8 +4,12 @@ function of the session and the folder that holds <table>.parquet."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedpulse.llm.quality_votes import judge_quality
+from feedpulse.llm.repeated_passages import without_repeats
 from feedpulse.llm.shingle_join import similar_groups
+from feedpulse.llm.source_mix import mix_sources
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +19,21 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by the Jaccard similarity of their 4-word shingles."""
     return similar_groups(_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document the mix of sources by weights 5, 2, 1 takes."""
+    mix = mix_sources(_table(spark, data_dir, "documents"), weights=(5, 2, 1), most=3)
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures and verdict of the quality filter for every document."""
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return judge_quality(_table(spark, data_dir, "documents")).select("doc_id", *base, "kept", "probability")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What passages of 35 and more words that occur elsewhere leave of each document."""
+    kept = without_repeats(_table(spark, data_dir, "documents"), window_words=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.components import connected_components
+from feedpulse.llm.keys import with_keys
 from feedpulse.llm.words import find_words, lists, mix, powers, ranges, signed, slices
 
 #: Buckets in which the occurrences of shingles are counted, to order them.
@@ -162,8 +163,9 @@ def _can_be_alike(percent: int) -> Column:
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of rows whose whole texts are alike."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    texts = docs.select("row", "text").join(ids, "row", "left_semi").dropDuplicates(["row"])
+    pairs = pairs.checkpoint()
+    rows = pairs.select(F.explode(F.array("a", "b")).alias("row"))
+    texts = with_keys(docs.select("row", "text"), rows, "row").dropDuplicates(["row"])
     both = pairs
     for end in ("a", "b"):
         both = both.join(texts.select(F.col("row").alias(end), F.col("text").alias(f"text_{end}")), end)
@@ -208,13 +210,11 @@ def similar_groups(
     sets = _sets(docs, classes, shingle_words, percent).checkpoint()
 
     same_set = ["print1", "print2", "n"]
-    copies = sets.where("n > 0").groupBy(*same_set).agg(F.min("row").alias("node"))
-    nodes = sets.withColumnRenamed("row", "node").join(copies, ["node", *same_set], "left_semi")
-    nodes = nodes.select("node", "n", "start").dropDuplicates(["node"])
-
+    copies = sets.where("n > 0").groupBy(*same_set).agg(F.min("row").alias("node")).checkpoint()
     # Sets so small that one different shingle is too many meet as copies only.
-    nodes = nodes.where(_least(F.col("n"), percent) < F.col("n"))
-    limit = _light_limit(nodes, mean, percent)
+    starts = sets.where(_least(F.col("n"), percent) < F.col("n")).select(F.col("row").alias("node"), "n", "start")
+    nodes = with_keys(starts, copies.select("node"), "node")
+    limit = _light_limit(starts, mean, percent)
     start = F.col("start")
     pairs = F.flatten(F.transform(start, lambda a, i: F.transform(F.slice(start, i + 2, F.size(start)), lambda b: F.xxhash64(a, b))))
     singles = F.slice(start, 1, F.size(start) - 1)
@@ -226,7 +226,7 @@ def similar_groups(
     entries = nodes.select("node", "n", F.explode(filed).alias("list"))
     entries = entries.withColumn("members", F.count("*").over(Window.partitionBy("list")))
     entries = entries.where("members > 1").select("list", "node", "n").checkpoint()
-    nodes = nodes.join(entries.select("node").distinct(), "node", "left_semi").checkpoint()
+    nodes = with_keys(starts, entries.select("node"), "node").dropDuplicates(["node"]).checkpoint()
 
     def worth_comparing(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -27,7 +27,7 @@ _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _AS_IS = np.arange(256, dtype=np.uint8)
 _LOWER = _AS_IS.copy()
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_BYTE_VALUE = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
+BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
 
@@ -60,12 +60,19 @@ def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int)
     return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of spans of byte values."""
+    return _spans(values, starts, ends, _BYTE_BASE)
+
+
 @dataclass
 class Words:
     """The words of some texts: their bytes, bounds and hashes, in text order;
-    the words of text i are those from first[i] up to first[i + 1]."""
+    the words of text i are those from first[i] up to first[i + 1], its bytes
+    those from offsets[i] up to offsets[i + 1]."""
 
     data: np.ndarray
+    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
@@ -114,8 +121,8 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     apart = np.concatenate(([False], inside))
     starts = np.flatnonzero(inside & (~apart[:-1] | edge[:-1]))
     ends = np.flatnonzero(inside & (~np.concatenate((inside[1:], [False])) | edge[1:])) + 1
-    hashes = _spans(_BYTE_VALUE[data], starts, ends, _BYTE_BASE)
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
+    hashes = _spans(BYTE_VALUES[data], starts, ends, _BYTE_BASE)
+    return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
 def slices(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
