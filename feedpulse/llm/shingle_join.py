@@ -9,9 +9,11 @@ those are scanned.  The size where light ends and heavy begins is the one that
 costs the fewest list entries and comparisons, taken from the sets themselves.
 
 Documents with the same set are one node throughout, so a thousand copies cost
-as much as one.  Lists first link each set with two neighbours; what these links
-join is not compared again, so a large group of near copies is not expanded into
-all its pairs, and only sets that are still apart are compared in full.
+as much as one.  Lists first link each set with their most typical member, the one whose
+rarest shingles are the most common: the original of a group of edited copies has
+none of its own.  What these links join is not compared again, so a large group of
+near copies is not expanded into all its pairs, and only sets that are still apart
+are compared in full.
 """
 
 from __future__ import annotations
@@ -223,9 +225,10 @@ def similar_groups(
         F.when(F.col("n") <= limit, pairs).otherwise(none),
         F.when(F.col("n") > _least(F.lit(limit), percent), singles).otherwise(none),
     )
-    entries = nodes.select("node", "n", F.explode(filed).alias("list"))
+    typical = F.aggregate(start, F.lit(0), lambda total, key: total + F.shiftright(key, 56).cast("int")) / F.size(start)
+    entries = nodes.select("node", "n", typical.alias("typical"), F.explode(filed).alias("list"))
     entries = entries.withColumn("members", F.count("*").over(Window.partitionBy("list")))
-    entries = entries.where("members > 1").select("list", "node", "n").checkpoint()
+    entries = entries.where("members > 1").select("list", "node", "n", "typical").checkpoint()
     nodes = with_keys(starts, entries.select("node"), "node").dropDuplicates(["node"]).checkpoint()
 
     def worth_comparing(pairs: DataFrame) -> DataFrame:
@@ -234,11 +237,11 @@ def similar_groups(
             pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("start").alias(f"start_{end}")), end)
         return pairs.where(_can_be_alike(percent)).select("a", "b")
 
-    by_size = Window.partitionBy("list").orderBy("n", "node")
+    by_rank = Window.partitionBy("list").orderBy(F.desc("typical"), "node")
     near = entries.select(
         F.col("node").alias("a"), "n",
-        F.lag(F.struct("node", "n")).over(by_size).alias("before"),
-        F.first(F.struct("node", "n")).over(by_size).alias("first"),
+        F.lag(F.struct("node", "n")).over(by_rank).alias("before"),
+        F.first(F.struct("node", "n")).over(by_rank).alias("first"),
     )
     near = near.select("a", "n", F.explode(F.array("before", "first")).alias("other"))
     near = near.where(_alike_in_size("n", "other.n", percent) & (F.col("a") != F.col("other.node")))
