@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.llm.array_sums import array_sum
 from feedpulse.llm.components import connected_components
 from feedpulse.llm.keys import with_keys
 from feedpulse.llm.words import find_words, lists, mix, powers, ranges, signed, slices
@@ -70,29 +71,15 @@ def _shingle_classes(docs: DataFrame, size: int) -> tuple[np.ndarray, float]:
     """A class from 0 (rare) to 127 (common) for every bucket of shingles, and the
     mean count of a bucket.  All tasks count into the same fixed number of
     buckets, whatever the data's size."""
-    width = (1 << COUNT_BITS) // COUNT_PARTS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for piece in slices(batches, "text"):
             hashes, _ = shingles(piece["text"], size)
             total += np.bincount(hashes >> np.uint64(64 - COUNT_BITS), minlength=len(total))
-        parts = [x.tobytes() for x in total.reshape(COUNT_PARTS, width)]
-        yield pa.record_batch([pa.array(range(COUNT_PARTS), pa.int32()), pa.array(parts)], ["part", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
-        yield pa.record_batch([pa.array(sums, pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["part", "counts"])
-
-    schema = "part int, counts binary"
-    parts = docs.select("text").mapInArrow(count, schema).repartition(COUNT_PARTS, "part").mapInArrow(add, schema)
-    total = np.zeros((COUNT_PARTS, width), np.int64)
-    for row in parts.toLocalIterator():
-        total[row.part] += np.frombuffer(row.counts, np.int64)
-    total = total.reshape(-1)
+        return total.reshape(COUNT_PARTS, -1)
+
+    total = array_sum(docs.select("text"), count, (COUNT_PARTS, (1 << COUNT_BITS) // COUNT_PARTS)).reshape(-1)
     mean = max(total.mean(), 1.0)
     return np.clip(16 * np.log2(1 + total / mean), 0, 127).astype(np.uint8), float(mean)
 
