@@ -6,10 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.llm.bpe_codec import encode_and_decode
+from feedpulse.llm.hidden_markov import score_texts
+from feedpulse.llm.main_text import extract_main_text
+from feedpulse.llm.neighbour_graph import near_vectors
+from feedpulse.llm.personal_data import KINDS, find_personal_data, written
 from feedpulse.llm.quality_votes import judge_quality
 from feedpulse.llm.repeated_passages import without_repeats
 from feedpulse.llm.shingle_join import similar_groups
 from feedpulse.llm.source_mix import mix_sources
+from feedpulse.llm.token_counts import count_tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +43,38 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What passages of 35 and more words that occur elsewhere leave of each document."""
     kept = without_repeats(_table(spark, data_dir, "documents"), window_words=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings grouped by a cosine of at least 0.9."""
+    return near_vectors(_table(spark, data_dir, "embeddings"), least=0.9)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under the language model, a tenth held out."""
+    return score_texts(_table(spark, data_dir, "documents"), folds=10)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 1,024."""
+    counts = count_tokens(_table(spark, data_dir, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_main_text(_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: numbers by kind, and where it is."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS[:4]), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    coded = encode_and_decode(_table(spark, data_dir, "documents"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
