@@ -188,11 +188,14 @@ def similar_groups(
     component_id is the smallest id that links lead to, the document itself
     included.  No link between different texts is missed.
 
+    ``percent`` must be above 50, so that alike sets share two shingles at least.
     A text of fewer words is one shingle.  Null, empty and blank texts have no
     shingles and link with nothing.  Rows with equal ids stay separate rows; a
     null id is never the smallest unless all ids of its group are null.  Other
     columns are not read; an empty table gives an empty result.
     """
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be above 50 and at most 100")
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("id", "text"))
     classes, mean = _shingle_classes(docs, shingle_words)
@@ -200,8 +203,8 @@ def similar_groups(
 
     same_set = ["print1", "print2", "n"]
     copies = sets.where("n > 0").groupBy(*same_set).agg(F.min("row").alias("node")).checkpoint()
-    # Sets so small that one different shingle is too many meet as copies only.
-    starts = sets.where(_least(F.col("n"), percent) < F.col("n")).select(F.col("row").alias("node"), "n", "start")
+    # Sets so small that one shingle more is too many meet as copies only.
+    starts = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select(F.col("row").alias("node"), "n", "start")
     nodes = with_keys(starts, copies.select("node"), "node")
     limit = _light_limit(starts, mean, percent)
     start = F.col("start")
