@@ -46,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     before = F.coalesce(F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     after = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     rows = rows.withColumn("level", (F.sum("source_size").over(everything) - before) / after)
-    level = F.min(F.when(F.col("level") <= F.col("ratio"), F.struct("ratio", "level"))).over(everything)["level"]
+    level = -F.min(F.when(F.col("level") <= F.col("ratio"), F.struct("ratio", (-F.col("level")).alias("down")))).over(everything)["down"]
     return rows.withColumn("target", F.least("cap", F.col("weight") * level)).select("source", "source_size", "target")
 
 
