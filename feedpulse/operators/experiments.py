@@ -11,7 +11,6 @@ experiment and arm.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +25,6 @@ from feedpulse.functions.scalar import (
 )
 from feedpulse.functions.stats import chi2_1df_upper_p, welch
 
-# Most experiments whose date ranges are pushed to the scan one by one.
-MAX_BROADCAST_EXPERIMENTS = 10_000
-# Most (experiment, arm, date) rows broadcast to the join with the log.
-MAX_BROADCAST_ARM_DAYS = 2_000_000
-
 TEST_COLUMNS = [
     "experiment_id",
     "metric",
@@ -61,9 +55,11 @@ def validate_experiments(experiments: DataFrame) -> None:
     itself or ends before it starts."""
     bad = experiments.where(
         (F.col("control_group") == F.col("test_group")) | (F.col("start_date") > F.col("end_date"))
-    ).select("experiment_id").limit(20).collect()
-    if bad:
-        raise ExperimentError(f"invalid experiment rows: {[r.experiment_id for r in bad]}")
+    )
+    total = bad.count()
+    if total:
+        shown = [r.experiment_id for r in bad.select("experiment_id").limit(20).collect()]
+        raise ExperimentError(f"{total} invalid experiment rows, among them {shown}")
 
 
 def arms(experiments: DataFrame) -> DataFrame:
@@ -95,25 +91,13 @@ def experiment_rows(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Feed rows inside an experiment's dates and arms, tagged with the
     experiment and role; rows with NULL exp_group never match.
 
-    The rows join the experiments' arm-days on ``(exp_group, date)``.  The
-    arm-days are counted first: up to ``MAX_BROADCAST_ARM_DAYS`` they are
-    broadcast, and the experiments' date ranges (collected only when there
-    are at most ``MAX_BROADCAST_EXPERIMENTS`` of them) reach the scan as
-    pushed time ranges.  Beyond either size the join shuffles and the scan is
-    bounded by the earliest start and latest end alone."""
-    days = arm_days(experiments)
-    n_days = days.count()
-    n_exp = experiments.count()
+    The scan reads from the earliest start to the latest end, and the rows join
+    the experiments' arm-days on ``(exp_group, date)``, whatever their number."""
+    span = experiments.agg(F.min("start_date").alias("first"), F.max("end_date").alias("last")).first()
     rows = feed.select("time", "user_id", "action", "exp_group")
-    if n_exp <= MAX_BROADCAST_EXPERIMENTS:
-        ranges = experiments.select("start_date", "end_date").distinct().collect()
-    else:
-        ranges = experiments.agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")).collect()
-    ranges = [r for r in ranges if r.start_date is not None and r.end_date is not None]
-    rows = rows.where(reduce(lambda x, y: x | y, [dates_between("time", r.start_date, r.end_date) for r in ranges], F.lit(False)))
+    rows = rows.where(F.lit(False) if span["first"] is None else dates_between("time", span["first"], span["last"]))
     rows = rows.withColumn("date", event_date("time"))
-    side = F.broadcast(days) if n_days <= MAX_BROADCAST_ARM_DAYS else days
-    return rows.join(side, ["exp_group", "date"]).select(
+    return rows.join(arm_days(experiments), ["exp_group", "date"]).select(
         "experiment_id", "exp_group", "role", "user_id", "date", "action"
     )
 

@@ -46,13 +46,19 @@ CHARTS = T.StructType(
 )
 
 
+def _settled(report: DataFrame) -> DataFrame:
+    """A report's rows, a few per day or series, computed once and held as they are:
+    nothing stays cached, so a later run reads the log anew."""
+    return report.sparkSession.createDataFrame(report.toArrow(), report.schema)
+
+
 def daily_slices_job(
     feed: DataFrame, messages: DataFrame, run_date: str | dt.date, table: str
 ) -> DataFrame:
     """The daily ETL: compute D-1's slices, replace that date's partition of
     the slices table (creating the table if absent) and return the stored rows."""
     day = etl.report_day(run_date)
-    write_daily(etl.daily_slices(feed, messages, run_date), table)
+    write_daily(etl.daily_slices(feed, messages, run_date), table, [day])
     return read_slices(feed.sparkSession, table).where(F.col("event_date") == F.lit(day))
 
 
@@ -97,7 +103,7 @@ def backfill_slices(
         lo, hi = chunk[0], chunk[-1]
         wanted = F.col("event_date").isin(*chunk)
         rows = etl.slices_for_days(feed, messages, lo, hi).where(wanted)
-        write_daily(rows, table)
+        write_daily(rows, table, chunk)
         marks = spark.createDataFrame([(d, True) for d in chunk], PROGRESS)
         overwrite_partitions(marks, progress, "event_date")
     return read_slices(spark, table).where(F.col("event_date").between(F.lit(first), F.lit(last)))
@@ -130,9 +136,9 @@ def feed_report_job(
     'feed' chart points beside it under the run's id; return the trend.  The
     log is scanned once: yesterday's KPIs are the trend's last day."""
     run_id = feed_report_run_id(run_date)
-    trend = reports.feed_trend(feed, run_date).cache()
+    trend = _settled(reports.feed_trend(feed, run_date))
     text = reports.feed_report_text_from(reports.kpis_from_trend(trend, run_date))
-    write_outbox(outbox_rows(text, run_id, "report_text"), outbox)
+    write_outbox(outbox_rows(text, run_id, "report_text"), outbox, run_id)
     write_charts(reports.chart_points(trend, "feed", [(p, p) for p in ("dau", "views", "likes", "ctr")]), run_id, charts)
     return trend
 
@@ -159,11 +165,12 @@ def app_report_job(
     else:
         activity_job(feed, messages, run_date, activity)
         series = reports.DailySeries.from_activity(read_activity(feed.sparkSession, activity), run_date)
-    series = series.cache()
-    changes = reports.kpi_changes_from(series).cache()
+    for name in ("feed", "messenger", "dau", "new"):
+        setattr(series, name, _settled(getattr(series, name)))
+    changes = _settled(reports.kpi_changes_from(series))
     daily = reports.app_daily_from(series)
     text = reports.app_report_text_from(changes, daily, series.run_date)
-    write_outbox(outbox_rows(text, run_id, "report_text"), outbox)
+    write_outbox(outbox_rows(text, run_id, "report_text"), outbox, run_id)
     write_charts(reports.app_charts_from(series), run_id, charts)
     return changes
 
@@ -186,9 +193,9 @@ def alert_job(
     one message per failed test to the outbox under the run's id, return the
     failed tests."""
     t = as_utc(run_ts)
-    found = alert_ops.anomaly_alerts(feed, messages, t).cache()
+    found = _settled(alert_ops.anomaly_alerts(feed, messages, t))
     messages_out = outbox_rows(alert_ops.alert_text(found), alert_ops.run_id_for(t), "alert")
-    write_outbox(messages_out, outbox)
+    write_outbox(messages_out, outbox, alert_ops.run_id_for(t))
     return found
 
 
@@ -202,8 +209,8 @@ def experiment_analysis_job(
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "experiment_id"
     ).parquet(results)
-    stored = spark.read.parquet(results)
-    return stored.select(*out.columns)
+    stored = spark.read.schema(out.schema).parquet(results)
+    return stored.join(experiments.select("experiment_id").distinct(), "experiment_id", "left_semi").select(*out.columns)
 
 
 def outbox_replay(
@@ -219,12 +226,12 @@ def outbox_replay(
     alert_rows = outbox_rows(
         alert_ops.alert_text(alert_ops.anomaly_alerts(feed, messages, t)), alert_ops.run_id_for(t), "alert"
     )
-    write_outbox(alert_rows, outbox)
+    write_outbox(alert_rows, outbox, alert_ops.run_id_for(t))
     write_outbox(
         outbox_rows(reports.feed_report_text(feed, run_date), feed_report_run_id(run_date), "report_text"),
         outbox,
     )
-    write_outbox(alert_rows, outbox)
+    write_outbox(alert_rows, outbox, alert_ops.run_id_for(t))
     return read_outbox(feed.sparkSession, outbox)
 
 
@@ -234,5 +241,5 @@ def slices_rerun(
     """Run the daily ETL for each run date in turn into one table and read the
     table back."""
     for d in run_dates:
-        write_daily(etl.daily_slices(feed, messages, d), table)
+        write_daily(etl.daily_slices(feed, messages, d), table, [etl.report_day(d)])
     return read_slices(feed.sparkSession, table)

@@ -149,23 +149,3 @@ def test_moment_form_equals_per_user_linearization(spark, data_root):
     for r in analysis:
         if r.metric == "ctr":
             assert r.t == pytest.approx(ctr[r.experiment_id].t, rel=1e-12)
-
-
-def test_large_registry_path_gives_the_same_rows(spark, data_root, monkeypatch):
-    """Past the broadcast bounds the join shuffles and the scan keeps only the
-    outer date bounds; the rows must not change."""
-    import os
-
-    from feedpulse.plans import standard
-
-    data_dir = os.path.join(data_root, "sf0.01")
-    feed = standard._feed(spark, data_dir)
-    experiments = standard._experiments(spark, data_dir)
-
-    def rows():
-        return sorted(tuple(r) for r in ex.user_ctr(feed, experiments).collect())
-
-    small = rows()
-    monkeypatch.setattr(ex, "MAX_BROADCAST_EXPERIMENTS", 0)
-    monkeypatch.setattr(ex, "MAX_BROADCAST_ARM_DAYS", 0)
-    assert rows() == small and small
