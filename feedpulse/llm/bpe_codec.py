@@ -14,14 +14,13 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.lexicon import LONGEST, Lexicon, compile_words
-from feedpulse.llm.tokenizers import Memory, read_tokenizer, special_strings, tokenizer
+from feedpulse.llm.tokenizers import Memory, read_tokenizer, tokenizer
 from feedpulse.llm.words import slices
 
 #: Words in the lexicon at most, which bounds what is collected and sent out.
@@ -50,22 +49,13 @@ def _names(definition: str) -> tuple[list[str], list[str]]:
 
 
 def encode_words(definition: str, words: list[str]) -> list[tuple[int, str, str]]:
-    """Number of ids, the ids, and what they decode to, for each word.  Many words go
-    to the tokenizer as one text, kept apart by a special token."""
-    made, special = tokenizer(definition), special_strings(definition)
+    """Number of ids, the ids, and what they decode to, for each word."""
     numbers, strings = _names(definition)
-    alone = [i for i, w in enumerate(words) if not special or any(s in w for s in special)]
-    found = dict(zip(alone, (e.ids for e in made.encode_batch_fast([words[i] for i in alone], add_special_tokens=False))))
-    together = [i for i in range(len(words)) if i not in found]
-    for at in range(0, len(together), 1000):
-        part = together[at : at + 1000]
-        ids = np.array(made.encode(special[0].join(words[i] for i in part), add_special_tokens=False).ids, np.int64)
-        ends = np.append(np.flatnonzero(ids == made.token_to_id(special[0])), len(ids)).tolist()
-        ids, begin = ids.tolist(), 0
-        for i, end in zip(part, ends):
-            found[i] = ids[begin:end]
-            begin = end + 1
-    return [(len(ids), " ".join([numbers[k] for k in ids]), " ".join([strings[k] for k in ids])) for ids in (found[i] for i in range(len(words)))]
+    found = []
+    for encoded in tokenizer(definition).encode_batch_fast(words, add_special_tokens=False):
+        ids = encoded.ids
+        found.append((len(ids), " ".join([numbers[i] for i in ids]), " ".join([strings[i] for i in ids])))
+    return found
 
 
 def encode_and_decode(
