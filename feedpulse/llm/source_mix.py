@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.llm.keys import with_numbers
+
 #: Parts into which each source is cut by key, so that running totals are taken
 #: over small parts and not over a whole source in one task.
 PARTS = 4096
@@ -50,8 +52,16 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     return rows.withColumn("target", F.least("cap", F.col("weight") * level)).select("source", "source_size", "target")
 
 
+def _budgets(rows: DataFrame) -> DataFrame:
+    """What the documents drawn so far leave of each source's budget."""
+    used = F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))
+    return rows.groupBy("mixed").agg((F.max("budget") - used).alias("left"))
+
+
 def _fill(rows: DataFrame) -> DataFrame:
-    """Marks as drawn the first documents by key that fit into the budget left."""
+    """Draws the first documents by key that fit into the budget left.  The budgets go
+    to the rows, so that a large source stays spread over its parts."""
+    rows = with_numbers(rows, _budgets(rows), "mixed")
     open_size = F.when(~F.col("drawn") & (F.col("size") <= F.col("left")), F.col("size")).otherwise(0)
     rows = rows.withColumn("open_size", open_size)
     parts = rows.groupBy("mixed", "part").agg(F.sum("open_size").alias("in_part"))
@@ -60,10 +70,8 @@ def _fill(rows: DataFrame) -> DataFrame:
     within = Window.partitionBy("mixed", "part").orderBy("key", "row").rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("earlier") + F.sum("open_size").over(within)
     taken = (F.col("open_size") > 0) & (total <= F.col("left"))
-    rows = rows.join(parts, ["mixed", "part"]).withColumn("now", taken)
-    used = rows.groupBy("mixed").agg(F.sum(F.when(F.col("now"), F.col("size")).otherwise(0)).alias("used"))
-    rows = rows.join(used, "mixed").withColumn("left", F.col("left") - F.col("used"))
-    return rows.withColumn("drawn", F.col("drawn") | F.col("now")).drop("now", "used", "earlier", "open_size")
+    rows = rows.repartition("mixed", "part").join(parts, ["mixed", "part"]).withColumn("drawn", F.col("drawn") | taken)
+    return rows.drop("left", "earlier", "open_size")
 
 
 def mix_sources(
@@ -87,19 +95,19 @@ def mix_sources(
     """
     words = F.array_remove(F.split(F.coalesce(F.col(text_col), F.lit("")), _SEPARATORS), "")
     row = F.xxhash64(F.col(id_col), F.col(text_col))
-    # The hash gives a number in (0, 1); its power by 1 / weight orders documents
-    # as exponential keys do, and lies evenly in (0, 1) for a weight of 1.
+    # The hash gives a number in (0, 1), and its logarithm an exponential key.  Keys
+    # are brought into (0, 1) in their order, spread widely also for small weights.
     unit = (F.pmod(F.xxhash64(F.lit(seed), row), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     docs = documents.select(F.col(id_col).alias("id"), row.alias("row"), F.col(source_col).alias("source"), words.alias("words"), unit.alias("unit"))
-    docs = docs.select("id", "row", "source", F.size("words").cast("long").alias("size"), (1 - F.pow("unit", 1 / word_diversity(F.col("words")))).alias("key"))
-    docs = docs.checkpoint()
+    docs = docs.select("id", "row", "source", F.size("words").cast("long").alias("size"), (-F.log("unit") / word_diversity(F.col("words"))).alias("key"))
+    docs = docs.withColumn("key", F.col("key") / (F.col("key") + 1)).checkpoint()
 
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     mixed = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("null")).alias("mixed")
     passes = F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size").cast("double"))), F.lit(0))
-    targets = source_targets(sizes, weights, most).select(mixed, "source_size", "target", passes.alias("passes")).checkpoint()
-    rows = docs.withColumn("mixed", mixed).join(targets, "mixed")
-    rows = rows.withColumn("left", F.col("target") - F.col("passes") * F.col("source_size"))
+    targets = source_targets(sizes, weights, most).select(mixed, "source_size", "target", passes.alias("passes"))
+    rows = with_numbers(docs.withColumn("mixed", mixed), targets, "mixed")
+    rows = rows.withColumn("budget", F.col("target") - F.col("passes") * F.col("source_size"))
     rows = rows.withColumn("part", F.least(F.floor(F.col("key") * PARTS), F.lit(PARTS - 1))).withColumn("drawn", F.lit(False))
     for _ in range(REFILLS):
         rows = _fill(rows).checkpoint()
