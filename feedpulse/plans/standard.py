@@ -20,6 +20,7 @@ from feedpulse.operators import reports
 from feedpulse.plans import jobs
 from feedpulse.session import fresh_subdir
 from feedpulse.sources import scans
+from feedpulse.sources.event_store import read_events, take_files
 from feedpulse.sources.sinks import read_slices
 from feedpulse.streaming import alerts as stream_alert_ops
 from feedpulse.streaming import bins as stream_bins
@@ -36,6 +37,8 @@ WINDOW = (dt.date(2024, 3, 1), dt.date(2024, 6, 8))
 DROP_DAY = dt.date(2024, 5, 11)
 AB_EXPERIMENT = 202404170002
 AA_EXPERIMENT = 202404100001
+# Log files are taken however late they arrive.
+KEEP_FILES = "3650d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -73,6 +76,15 @@ def all_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.all_events(*_logs(spark, data_dir))
 
 
+def event_log_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both logs stored by UTC date and read back; the second intake finds nothing new."""
+    store = fresh_subdir(spark, "events")
+    for _ in range(2):
+        take_files(scans.stream_feed(spark, data_dir, "feed_actions.parquet", max_age=KEEP_FILES), store, "feed")
+        take_files(scans.stream_messages(spark, data_dir, "message_actions.parquet", max_age=KEEP_FILES), store, "messenger")
+    return read_events(spark, store, "feed").unionByName(read_events(spark, store, "messenger"))
+
+
 # Daily ETL --------------------------------------------------------------------
 
 

@@ -59,6 +59,7 @@ def _stream(
     schema: TableSchema,
     fmt: str,
     max_files: int | None,
+    max_age: str | None = None,
 ) -> DataFrame:
     use_utc(spark)
     # A file source needs its schema up front: take it from the files' own
@@ -67,6 +68,8 @@ def _stream(
     reader = spark.readStream.format(fmt).schema(file_schema).option("pathGlobFilter", pattern)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_age is not None:
+        reader = reader.option("maxFileAge", max_age)
     return conform(reader.load(folder), schema)
 
 
@@ -76,9 +79,11 @@ def stream_feed(
     pattern: str = "*.parquet",
     fmt: str = "parquet",
     max_files: int | None = None,
+    max_age: str | None = None,
 ) -> DataFrame:
-    """The feed log as a stream of files matching ``pattern`` that land in ``folder``."""
-    return _stream(spark, folder, pattern, FEED_ACTIONS, fmt, max_files)
+    """The feed log as a stream of files matching ``pattern`` that land in ``folder``.
+    Files that are older than the newest by ``max_age`` (a week by default) are passed over."""
+    return _stream(spark, folder, pattern, FEED_ACTIONS, fmt, max_files, max_age)
 
 
 def stream_messages(
@@ -87,6 +92,7 @@ def stream_messages(
     pattern: str = "*.parquet",
     fmt: str = "parquet",
     max_files: int | None = None,
+    max_age: str | None = None,
 ) -> DataFrame:
     """The message log as a stream of files matching ``pattern`` that land in ``folder``."""
-    return _stream(spark, folder, pattern, MESSAGE_ACTIONS, fmt, max_files)
+    return _stream(spark, folder, pattern, MESSAGE_ACTIONS, fmt, max_files, max_age)
