@@ -9,10 +9,11 @@ those are scanned.  The size where light ends and heavy begins is the one that
 costs the fewest list entries and comparisons, taken from the sets themselves.
 
 Documents with the same set are one node throughout, so a thousand copies cost
-as much as one.  Lists first link each set with their most typical member, the one whose
-rarest shingles are the most common: the original of a group of edited copies has
-none of its own.  What these links join is not compared again, so a large group of
-near copies is not expanded into all its pairs, and only sets that are still apart
+as much as one.  Each set is first compared with the most typical member of its
+lists, the one whose rarest shingles are the most common: the original of a group of
+edited copies has none of its own.  Sets still apart then meet the most typical
+member of every list.  What these links join is not compared again, so a large group
+of near copies is not expanded into all its pairs, and only sets that are still apart
 are compared in full.
 """
 
@@ -174,6 +175,27 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _apart(entries: DataFrame, joined: DataFrame) -> DataFrame:
+    """The entries of lists whose members are not all in one component yet."""
+    entries = entries.drop("component").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = Window.partitionBy("list")
+    entries = entries.withColumn("low", F.min("component").over(members)).withColumn("high", F.max("component").over(members))
+    return entries.where("low < high").drop("low", "high")
+
+
+def _near_typical(entries: DataFrame, percent: int, one_each: bool) -> DataFrame:
+    """Pairs (a, b) of each set with the most typical member of its lists or, unless
+    ``one_each``, with that of every list and with the next more typical one."""
+    by_rank = Window.partitionBy("list").orderBy(F.desc("typical"), "node")
+    member = F.struct("typical", "node", "n", "component")
+    near = entries.select(F.col("node").alias("a"), "n", "component", F.lag(member).over(by_rank).alias("before"), F.first(member).over(by_rank).alias("first"))
+    near = near.select("a", "n", "component", F.explode(F.array("before", "first")).alias("other"))
+    near = near.where(_alike_in_size("n", "other.n", percent) & (F.col("component") != F.col("other.component")))
+    if one_each:
+        near = near.groupBy("a").agg(F.max("other").alias("other"))
+    return near.select("a", F.col("other.node").alias("b"))
+
+
 def similar_groups(
     documents: DataFrame,
     id_col: str = "doc_id",
@@ -218,7 +240,7 @@ def similar_groups(
     typical = F.aggregate(start, F.lit(0), lambda total, key: total + F.shiftright(key, 56).cast("int")) / F.size(start)
     entries = nodes.select("node", "n", typical.alias("typical"), F.explode(filed).alias("list"))
     entries = entries.withColumn("members", F.count("*").over(Window.partitionBy("list")))
-    entries = entries.where("members > 1").select("list", "node", "n", "typical").checkpoint()
+    entries = entries.where("members > 1").select("list", "node", "n", "typical", F.col("node").alias("component")).checkpoint()
     nodes = with_keys(starts, entries.select("node"), "node").dropDuplicates(["node"]).checkpoint()
 
     def worth_comparing(pairs: DataFrame) -> DataFrame:
@@ -227,22 +249,14 @@ def similar_groups(
             pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("start").alias(f"start_{end}")), end)
         return pairs.where(_can_be_alike(percent)).select("a", "b")
 
-    by_rank = Window.partitionBy("list").orderBy(F.desc("typical"), "node")
-    near = entries.select(
-        F.col("node").alias("a"), "n",
-        F.lag(F.struct("node", "n")).over(by_rank).alias("before"),
-        F.first(F.struct("node", "n")).over(by_rank).alias("first"),
-    )
-    near = near.select("a", "n", F.explode(F.array("before", "first")).alias("other"))
-    near = near.where(_alike_in_size("n", "other.n", percent) & (F.col("a") != F.col("other.node")))
-    links = _verified(worth_comparing(near.select("a", F.col("other.node").alias("b"))), docs, shingle_words, percent).checkpoint()
-
-    joined = connected_components(links)
-    entries = entries.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = Window.partitionBy("list")
-    entries = entries.withColumn("low", F.min("component").over(mixed)).withColumn("high", F.max("component").over(mixed))
-    entries = entries.where("low < high").select("list", "node", "n", "component")
-    apart = entries.alias("x").join(entries.alias("y"), "list")
+    joined = docs.sparkSession.createDataFrame([], "node long, component long")
+    still_apart = entries
+    for one_each in (True, False):
+        near = _near_typical(still_apart, percent, one_each)
+        links = _verified(worth_comparing(near), docs, shingle_words, percent)
+        joined = connected_components(joined.toDF("a", "b").union(links)).checkpoint()
+        still_apart = _apart(entries, joined).checkpoint()
+    apart = still_apart.alias("x").join(still_apart.alias("y"), "list")
     apart = apart.where((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _alike_in_size("x.n", "y.n", percent))
     rest = _verified(worth_comparing(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))), docs, shingle_words, percent)
 
