@@ -133,7 +133,9 @@ def _count_links(members: DataFrame, least: float) -> DataFrame:
     members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # Every two blocks of a component meet once, also each block with itself.
     members = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    groups = members.groupBy("component", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+    members = members.withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with"))
+    # Dealt by pairs of blocks, not by component, so that a large one is shared by many tasks.
+    groups = members.repartition("component", "low", "high").groupBy("component", "low", "high")
     groups = groups.agg(F.collect_list(F.struct("node", "copies", "block")).alias("nodes"), F.flatten(F.collect_list("vector")).alias("vectors"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
