@@ -33,6 +33,9 @@ from feedpulse.sources.sinks import (
     write_outbox,
 )
 
+#: Days by which rows of the logs may arrive late.
+LATE_DAYS = 3
+
 CHARTS = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -156,14 +159,14 @@ def app_report_job(
     The four daily series are computed once and shared by all outputs.
 
     With ``activity``, the path of the user-day activity table kept by
-    ``activity_job``, the run first stores D-1's user-days there and builds
-    the series from the table's last 90 days instead of rescanning 90 days
+    ``activity_job``, the run first stores the user-days of D-1 and of the days
+    before it that late rows may still reach, and builds the series from the table's last 90 days instead of rescanning 90 days
     of raw logs."""
     run_id = app_report_run_id(run_date)
     if activity is None:
         series = reports.DailySeries(feed, messages, run_date)
     else:
-        activity_job(feed, messages, run_date, activity)
+        activity_job(feed, messages, run_date, activity, days=LATE_DAYS + 1)
         series = reports.DailySeries.from_activity(read_activity(feed.sparkSession, activity), run_date)
     for name in ("feed", "messenger", "dau", "new"):
         setattr(series, name, _settled(getattr(series, name)))

@@ -10,7 +10,7 @@ from builders import experiment_frame, feed_frame, message_frame, user_rows
 from feedpulse.operators.experiments import user_ctr
 from feedpulse.plans import jobs
 from feedpulse.session import fresh_subdir
-from feedpulse.sources.sinks import ensure_slices_table, outbox_rows, read_outbox, write_outbox
+from feedpulse.sources.sinks import ensure_slices_table, outbox_rows, read_activity, read_outbox, write_outbox
 
 DAY = "2024-04-20"
 
@@ -57,3 +57,12 @@ def test_thousands_of_experiments_take_one_plan(spark):
     feed = feed_frame(spark, user_rows(1, 0, 1, 2, day=DAY) + user_rows(2, 1, 0, 2, day=DAY))
     experiments = experiment_frame(spark, [(i, "AB", 0, 1, DAY, DAY) for i in range(5000)])
     assert user_ctr(feed, experiments).count() == 10_000
+
+
+def test_activity_takes_rows_that_arrive_two_days_late(spark, folder):
+    messages, activity = message_frame(spark, []), f"{folder}/activity"
+    on_time, late = user_rows(1, 0, 0, 1, day=DAY), user_rows(2, 0, 0, 1, day=DAY)
+    for rows, run_date in ((on_time, "2024-04-21"), (on_time + late, "2024-04-23")):
+        feed = feed_frame(spark, rows)
+        jobs.app_report_job(feed, messages, run_date, f"{folder}/outbox", f"{folder}/charts", activity)
+    assert {r.user_id for r in read_activity(spark, activity).collect()} == {1, 2}
