@@ -14,7 +14,8 @@ lists, the one whose rarest shingles are the most common: the original of a grou
 edited copies has none of its own.  Sets still apart then meet the most typical
 member of every list.  What these links join is not compared again, so a large group
 of near copies is not expanded into all its pairs, and only sets that are still apart
-are compared in full.
+are compared in full.  Most pairs of those are ruled out inside the join by parity bits,
+which bound from below how many shingles only one of the two sets has.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ COUNT_BITS = 20
 COUNT_PARTS = 64
 #: Sets of more shingles than this are always heavy.
 LARGEST_LIGHT = 400
+#: 64-bit words of a set's parity bits, by which pairs are ruled out.
+PARITY_WORDS = 8
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,10 +95,24 @@ def _least(n: np.ndarray | Column, percent: int):
     return -(-n * percent // 100)
 
 
+def _parities(keys: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For every set keys[first[i]:first[i + 1]], the parities of how many of its
+    keys fall on each of 64 * PARITY_WORDS bits."""
+    place = mix(keys ^ np.uint64(0x9E3779B97F4A7C15))
+    bit = np.uint64(1) << (place & np.uint64(63))
+    word = (place >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    out = np.empty((len(first) - 1, PARITY_WORDS), np.uint64)
+    total = np.zeros(len(keys) + 1, np.uint64)
+    for w in range(PARITY_WORDS):
+        np.bitwise_xor.accumulate(np.where(word == w, bit, np.uint64(0)), out=total[1:])
+        out[:, w] = total[first[1:]] ^ total[first[:-1]]
+    return lists(signed(out.reshape(-1)), np.full(len(out), PARITY_WORDS))
+
+
 def _sets(docs: DataFrame, classes: np.ndarray, size: int, percent: int) -> DataFrame:
     """Per document its number of distinct shingles, a 128-bit fingerprint of the
-    set, and the start of the set: as many of its rarest shingles as any set
-    alike must meet twice."""
+    set, its parity bits, and the start of the set: as many of its rarest shingles
+    as any set alike must meet twice."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
@@ -109,9 +126,10 @@ def _sets(docs: DataFrame, classes: np.ndarray, size: int, percent: int) -> Data
                 prints.append(signed(mix(total[first[1:]] - total[first[:-1]] + n.astype(np.uint64))))
             head = np.minimum(n, n - _least(n, percent) + 2)
             start = lists(signed(keys)[ranges(first[:-1], head)], head)
-            yield pa.record_batch([piece["row"], piece["id"], pa.array(n), *map(pa.array, prints), start], ["row", "id", "n", "print1", "print2", "start"])
+            columns = [piece["row"], piece["id"], pa.array(n), *map(pa.array, prints), _parities(keys, first), start]
+            yield pa.record_batch(columns, ["row", "id", "n", "print1", "print2", "parity", "start"])
 
-    return docs.mapInArrow(build, "row long, id long, n long, print1 long, print2 long, start array<long>")
+    return docs.mapInArrow(build, "row long, id long, n long, print1 long, print2 long, parity array<long>, start array<long>")
 
 
 def _light_limit(nodes: DataFrame, mean: float, percent: int) -> int:
@@ -141,6 +159,13 @@ def _alike_in_size(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _parities_allow(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be alike, judged from their parity bits: each bit that
+    differs needs a shingle of its own that only one of the sets has."""
+    words = (F.bit_count(F.col(f"{a}.parity")[w].bitwiseXOR(F.col(f"{b}.parity")[w])) for w in range(PARITY_WORDS))
+    return sum(words, F.lit(0)) * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
+
+
 def _can_be_alike(percent: int) -> Column:
     """Whether two sets can still reach the threshold, judged from their starts:
     up to the last shingle that both starts cover, the shared ones are known."""
@@ -226,7 +251,7 @@ def similar_groups(
     same_set = ["print1", "print2", "n"]
     copies = sets.where("n > 0").groupBy(*same_set).agg(F.min("row").alias("node")).checkpoint()
     # Sets so small that one shingle more is too many meet as copies only.
-    starts = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select(F.col("row").alias("node"), "n", "start")
+    starts = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select(F.col("row").alias("node"), "n", "parity", "start")
     nodes = with_keys(starts, copies.select("node"), "node")
     limit = _light_limit(starts, mean, percent)
     start = F.col("start")
@@ -256,8 +281,10 @@ def similar_groups(
         links = _verified(worth_comparing(near), docs, shingle_words, percent)
         joined = connected_components(joined.toDF("a", "b").union(links)).checkpoint()
         still_apart = _apart(entries, joined).checkpoint()
+    still_apart = still_apart.select("list", "node", "n", "component").join(nodes.select("node", "parity"), "node")
     apart = still_apart.alias("x").join(still_apart.alias("y"), "list")
-    apart = apart.where((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _alike_in_size("x.n", "y.n", percent))
+    different = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
+    apart = apart.where(different & _alike_in_size("x.n", "y.n", percent) & _parities_allow("x", "y", percent))
     rest = _verified(worth_comparing(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))), docs, shingle_words, percent)
 
     groups = connected_components(joined.toDF("a", "b").union(rest))
