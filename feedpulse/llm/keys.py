@@ -21,6 +21,6 @@ def with_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi"
     return _joined(rows, keys.distinct(), key, how)
 
 
-def with_numbers(rows: DataFrame, numbers: DataFrame, key: str) -> DataFrame:
+def with_numbers(rows: DataFrame, numbers: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """The rows with the columns of ``numbers``, a table of a few numbers per key."""
-    return _joined(rows, numbers, key, "inner")
+    return _joined(rows, numbers, key, how)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.array_sums import array_sum
 from feedpulse.llm.components import connected_components
-from feedpulse.llm.keys import with_keys
+from feedpulse.llm.keys import with_keys, with_numbers
 from feedpulse.llm.words import find_words, lists, mix, powers, ranges, signed, slices
 
 #: Buckets in which the occurrences of shingles are counted, to order them.
@@ -155,6 +155,21 @@ def _light_limit(nodes: DataFrame, mean: float, percent: int) -> int:
     return limit
 
 
+def _filed(nodes: DataFrame, limit: int, percent: int) -> DataFrame:
+    """The lists that each set is filed in: those of pairs of its start up to the
+    light limit, those of single shingles where it may meet a heavy set."""
+    start = F.col("start")
+    typical = F.aggregate(start, F.lit(0), lambda total, key: total + F.shiftright(key, 56).cast("int")) / F.size(start)
+    firsts = nodes.select("node", "n", typical.alias("typical"), "start", F.posexplode("start").alias("at", "key"))
+    none = F.array().cast("array<long>")
+    later = F.when(F.col("n") <= limit, F.slice(start, F.col("at") + 2, F.size(start))).otherwise(none)
+    alone = (F.col("n") > _least(F.lit(limit), percent)) & (F.col("at") < F.size(start) - 1)
+    partners = F.concat(later, F.when(alone, F.array(F.lit(None).cast("long"))).otherwise(none))
+    filed = firsts.select("node", "n", "typical", "key", F.explode(partners).alias("partner"))
+    key = F.when(F.col("partner").isNull(), F.col("key")).otherwise(F.xxhash64("key", "partner"))
+    return filed.select("node", "n", "typical", key.alias("list"))
+
+
 def _alike_in_size(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
@@ -254,16 +269,7 @@ def similar_groups(
     starts = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select(F.col("row").alias("node"), "n", "parity", "start")
     nodes = with_keys(starts, copies.select("node"), "node")
     limit = _light_limit(starts, mean, percent)
-    start = F.col("start")
-    pairs = F.flatten(F.transform(start, lambda a, i: F.transform(F.slice(start, i + 2, F.size(start)), lambda b: F.xxhash64(a, b))))
-    singles = F.slice(start, 1, F.size(start) - 1)
-    none = F.array().cast("array<long>")
-    filed = F.concat(
-        F.when(F.col("n") <= limit, pairs).otherwise(none),
-        F.when(F.col("n") > _least(F.lit(limit), percent), singles).otherwise(none),
-    )
-    typical = F.aggregate(start, F.lit(0), lambda total, key: total + F.shiftright(key, 56).cast("int")) / F.size(start)
-    entries = nodes.select("node", "n", typical.alias("typical"), F.explode(filed).alias("list"))
+    entries = _filed(nodes, limit, percent)
     entries = entries.withColumn("members", F.count("*").over(Window.partitionBy("list")))
     entries = entries.where("members > 1").select("list", "node", "n", "typical", F.col("node").alias("component")).checkpoint()
     nodes = with_keys(starts, entries.select("node"), "node").dropDuplicates(["node"]).checkpoint()
@@ -289,10 +295,11 @@ def similar_groups(
 
     groups = connected_components(joined.toDF("a", "b").union(rest))
     result = sets.select("id", "n", *same_set[:2]).join(copies, same_set, "left")
-    result = result.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    lowest = result.where("component is not null").groupBy("component").agg(F.min("id").alias("lowest"))
-    return result.join(lowest, "component", "left").select(
+    result = result.join(groups, "node", "left").select("id", "n", F.coalesce("component", "node").alias("component")).checkpoint()
+    lowest = result.where("component is not null").groupBy("component").agg(F.min("id").alias("lowest"), F.count("*").alias("members"))
+    lowest = lowest.where("members > 1").select("component", "lowest")
+    return with_numbers(result, lowest, "component", "left").select(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),
-        F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("lowest")).alias("component_id"),
+        F.coalesce("lowest", "id").alias("component_id"),
     )
