@@ -187,70 +187,83 @@ def first_seen(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _activity(
-    feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date
-) -> DataFrame:
-    cols = ["time", "user_id", "source"]
-    return (
-        feed.select(*cols)
-        .unionByName(messages.select(*cols))
-        .where(dates_between("time", first, last))
-    )
-
-
 def cohorts(
-    feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date
-) -> tuple[DataFrame, DataFrame]:
-    """Distinct active user-days in ``[first, last]`` and each user's cohort:
-    first active date and the source on its earliest row (ties in time: the
-    alphabetically first non-NULL value).  Returns ``(user_days, users)``,
-    where user_days carries ``cohort_date``, ``source`` and ``day_n``."""
-    rows = _activity(feed, messages, first, last)
-    # Earliest row of each user-day: min over (time, NULL-last, source).
-    earliest = F.min(F.struct("time", F.col("source").isNull().alias("null_src"), "source"))
-    days = rows.groupBy("user_id", event_date("time").alias("date")).agg(earliest.alias("e"))
+    feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date, attributes: tuple[str, ...] = ("source",)
+) -> DataFrame:
+    """Distinct active user-days in ``[first, last]`` with each user's cohort: first
+    active date and the attributes on its earliest row (ties in time: the
+    alphabetically first non-NULL value of each)."""
+    cols = ["time", "user_id", *attributes]
+    rows = feed.select(*cols).unionByName(messages.select(*cols)).where(dates_between("time", first, last))
+    # Earliest row of each user-day: min over (time, NULL-last, attribute).
+    earliest = [F.min(F.struct("time", F.col(a).isNull().alias("is_null"), F.col(a).alias("value"))).alias(a) for a in attributes]
+    days = rows.groupBy("user_id", event_date("time").alias("date")).agg(*earliest)
     w = Window.partitionBy("user_id")
-    per_user = days.withColumn("first", F.min("e").over(w)).withColumn(
-        "cohort_date", F.min("date").over(w)
-    )
-    user_days = per_user.select(
-        "user_id",
-        "date",
-        "cohort_date",
-        F.col("first.source").alias("source"),
-        F.datediff("date", "cohort_date").alias("day_n"),
+    per_user = days.select("user_id", "date", F.min("date").over(w).alias("cohort_date"), *[F.min(a).over(w).alias(a) for a in attributes])
+    return per_user.select(
+        "user_id", "date", "cohort_date", *[F.col(f"{a}.value").alias(a) for a in attributes], F.datediff("date", "cohort_date").alias("day_n")
     )
-    return user_days, user_days.where(F.col("day_n") == 0)
 
 
-def retention_by_source(
-    feed: DataFrame, messages: DataFrame, first: str | dt.date, last: str | dt.date
+def cohort_retention(
+    feed: DataFrame, messages: DataFrame, first: str | dt.date, last: str | dt.date, attributes: tuple[str, ...]
 ) -> DataFrame:
-    """Day-N retention of daily cohorts by acquisition source, for every
+    """Day-N retention of daily cohorts by attributes of acquisition, for every
     day_n from 0 to ``last - cohort_date``."""
     first, last = as_date(first), as_date(last)
-    user_days, _ = cohorts(feed, messages, first, last)
-    retained = user_days.groupBy("source", "cohort_date", "day_n").agg(
-        F.count(F.lit(1)).alias("retained_users")
-    )
+    user_days = cohorts(feed, messages, first, last, attributes)
+    retained = user_days.groupBy(*attributes, "cohort_date", "day_n").agg(F.count(F.lit(1)).alias("retained_users"))
     # One row per cohort holding its day -> retained map: bounded by the days
     # of the window, so the user-day table is aggregated once and never joined
     # back.  Day 0 retains every cohort user, so it gives the cohort size.
-    curves = retained.groupBy("source", "cohort_date").agg(
+    curves = retained.groupBy(*attributes, "cohort_date").agg(
         F.map_from_entries(F.collect_list(F.struct("day_n", "retained_users"))).alias("curve")
     )
     days = F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last), F.col("cohort_date")))).alias("day_n")
     kept = F.coalesce(F.element_at("curve", F.col("day_n")), F.lit(0)).cast("long")
-    return (
-        curves.select("source", "cohort_date", F.col("curve")[F.lit(0)].cast("long").alias("cohort_users"), "curve", days)
-        .select(
-            "source",
-            "cohort_date",
-            F.col("day_n").cast("int").alias("day_n"),
-            "cohort_users",
-            kept.alias("retained_users"),
-            ratio(kept, F.col("cohort_users")).alias("retention"),
-        )
+    return curves.select(*attributes, "cohort_date", F.col("curve")[F.lit(0)].cast("long").alias("cohort_users"), "curve", days).select(
+        *attributes,
+        "cohort_date",
+        F.col("day_n").cast("int").alias("day_n"),
+        "cohort_users",
+        kept.alias("retained_users"),
+        ratio(kept, F.col("cohort_users")).alias("retention"),
+    )
+
+
+def retention_by_source(
+    feed: DataFrame, messages: DataFrame, first: str | dt.date, last: str | dt.date
+) -> DataFrame:
+    """Day-N retention of daily cohorts by acquisition source."""
+    return cohort_retention(feed, messages, first, last, ("source",))
+
+
+def retention_by_campaign_os(
+    feed: DataFrame,
+    messages: DataFrame,
+    campaigns: DataFrame,
+    first: str | dt.date,
+    last: str | dt.date,
+    horizon: int = 30,
+) -> DataFrame:
+    """``campaign_retention`` of the campaigns aimed at a platform, with the users on
+    that platform ('target') apart from all others ('other')."""
+    aimed = campaigns.where("target_os is not null").select("campaign_id", "source", "target_os", "start_date", "end_date")
+    curves = cohort_retention(feed, messages, first, last, ("source", "os")).where(F.col("day_n") <= horizon)
+    platform = F.when(F.col("os") == F.col("target_os"), "target").otherwise("other")
+    cohort = F.when(F.col("cohort_date").between(F.col("start_date"), F.col("end_date")), "campaign").otherwise("baseline")
+    keys = ["campaign_id", "platform", "cohort", "day_n"]
+    sums = (
+        curves.join(aimed, "source")
+        .groupBy("campaign_id", platform.alias("platform"), cohort.alias("cohort"), "day_n")
+        .agg(F.sum("cohort_users").alias("observed_users"), F.sum("retained_users").alias("retained_users"))
+    )
+    grid = aimed.select("campaign_id", "target_os", F.explode(F.array(F.lit("target"), F.lit("other"))).alias("platform"))
+    grid = grid.select("*", F.explode(F.array(F.lit("campaign"), F.lit("baseline"))).alias("cohort"))
+    grid = grid.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("day_n"))
+    rows = grid.join(sums, keys, "left").fillna(0, ["observed_users", "retained_users"])
+    return rows.select(
+        "campaign_id", "target_os", "platform", "cohort", "day_n", "observed_users", "retained_users", ratio("retained_users", "observed_users").alias("retention")
     )
 
 

@@ -282,6 +282,26 @@ def experiment_analysis(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     )
 
 
+def experiment_guardrails(feed: DataFrame, messages: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Welch tests of what an experiment should leave alone: its users' active days in
+    the feed and the messages they send.  Two rows per experiment, also without users."""
+    days = experiment_rows(feed, experiments).select("experiment_id", "role", "user_id", "date").distinct()
+    users = days.groupBy("experiment_id", "role", "user_id").agg(F.count("*").alias("active_days"))
+    span = experiments.agg(F.min("start_date").alias("first"), F.max("end_date").alias("last")).first()
+    sent = messages.where(F.lit(False) if span["first"] is None else dates_between("time", span["first"], span["last"]))
+    sent = sent.groupBy("user_id", event_date("time").alias("date")).agg(F.count("*").alias("n"))
+    dates = experiments.select("experiment_id", F.explode(F.sequence("start_date", "end_date")).alias("date"))
+    sent = sent.join(dates, "date").groupBy("experiment_id", "user_id").agg(F.sum("n").alias("messages_sent"))
+    users = users.join(sent, ["experiment_id", "user_id"], "left").fillna(0, ["messages_sent"])
+
+    metrics = ("active_days", "messages_sent")
+    cells = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]))
+    stats = users.select("experiment_id", "role", cells.alias("c")).groupBy("experiment_id", "c.metric").agg(*_arm_stats(F.col("c.value")))
+    tests = stats.select("experiment_id", "metric", *_welch_columns("")[1:])
+    wanted = experiments.select("experiment_id", F.explode(F.array(*map(F.lit, metrics))).alias("metric"))
+    return wanted.join(tests, ["experiment_id", "metric"], "left").fillna(0, ["n_control", "n_test"])
+
+
 def aa_test(
     users: DataFrame, rounds: int = 1000, fraction: float = 0.5, alpha: float = 0.05
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import alerts as alert_ops
 from feedpulse.operators import audience as aud
-from feedpulse.operators import etl
+from feedpulse.operators import engagement, etl
 from feedpulse.operators import experiments as exp_ops
 from feedpulse.operators import reports
 from feedpulse.plans import jobs
@@ -34,6 +34,7 @@ INTRADAY_TS = dt.datetime(2024, 6, 8, 18, 0, tzinfo=UTC)
 REPLAY_FIRST = dt.datetime(2024, 6, 8, 1, 15, tzinfo=UTC)
 REPLAY_LAST = dt.datetime(2024, 6, 9, 0, 0, tzinfo=UTC)
 WINDOW = (dt.date(2024, 3, 1), dt.date(2024, 6, 8))
+LEAVE_DATE = dt.date(2024, 5, 26)
 DROP_DAY = dt.date(2024, 5, 11)
 AB_EXPERIMENT = 202404170002
 AA_EXPERIMENT = 202404100001
@@ -339,6 +340,23 @@ def campaign_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.campaign_retention(*_logs(spark, data_dir), campaigns, *WINDOW)
 
 
+def retention_by_campaign_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    campaigns = scans.scan_campaigns(spark, table_path(data_dir, "ad_campaigns"))
+    return aud.retention_by_campaign_os(*_logs(spark, data_dir), campaigns, *WINDOW)
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.user_sessions(*_logs(spark, data_dir))
+
+
+def messenger_reply_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.messenger_reply_rate(scans.scan_threads(spark, table_path(data_dir, "thread_messages")))
+
+
+def leave_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.leave_scores(*_logs(spark, data_dir), LEAVE_DATE)
+
+
 def audience_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.audience_drop(_feed(spark, data_dir), DROP_DAY)
 
@@ -388,6 +406,10 @@ def experiment_daily_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp_ops.experiment_daily_ctr(_feed(spark, data_dir), _experiments(spark, data_dir))
 
 
+def experiment_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exp_ops.experiment_guardrails(*_logs(spark, data_dir), _experiments(spark, data_dir))
+
+
 def experiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.experiment_analysis_job(
         _feed(spark, data_dir), _experiments(spark, data_dir), fresh_subdir(spark, "experiments")

@@ -16,6 +16,7 @@ from feedpulse.sources.schemas import (
     EXPERIMENTS,
     FEED_ACTIONS,
     MESSAGE_ACTIONS,
+    THREAD_MESSAGES,
     USER_PROFILES,
     TableSchema,
     conform,
@@ -37,6 +38,11 @@ def scan_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return _read(spark, path, MESSAGE_ACTIONS, fmt)
 
 
+def scan_threads(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Messages in marked threads: who answered which message, and when it was read."""
+    return _read(spark, path, THREAD_MESSAGES, fmt)
+
+
 def scan_profiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """User profiles: one row per registered user."""
     return _read(spark, path, USER_PROFILES, fmt)

@@ -79,6 +79,18 @@ USER_PROFILES = TableSchema(
     ),
 )
 
+THREAD_MESSAGES = TableSchema(
+    "thread_messages",
+    required=(
+        _f("message_id", T.LongType()),
+        _f("sent_time", T.TimestampType()),
+        _f("user_id", T.LongType()),
+        _f("receiver_id", T.LongType()),
+        _f("reply_to", T.LongType()),
+        _f("read_time", T.TimestampType()),
+    ),
+)
+
 EXPERIMENTS = TableSchema(
     "experiments",
     required=(

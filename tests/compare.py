@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-PROJECT_TABLES = ("feed_actions", "message_actions", "user_profiles", "experiments", "ad_campaigns")
+PROJECT_TABLES = ("feed_actions", "message_actions", "thread_messages", "user_profiles", "experiments", "ad_campaigns")
 
 
 def data_root() -> str:
