@@ -24,6 +24,7 @@ from feedpulse.sources.event_store import read_events, take_files
 from feedpulse.sources.sinks import read_slices
 from feedpulse.streaming import alerts as stream_alert_ops
 from feedpulse.streaming import bins as stream_bins
+from feedpulse.streaming import reports as stream_reports
 from feedpulse.streaming import slices as stream_slices
 
 UTC = dt.timezone.utc
@@ -159,6 +160,14 @@ def stream_daily_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports ------------------------------------------------------------------------
 
 
+def stream_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = fresh_subdir(spark, "stream-report")
+    feed = scans.stream_feed(spark, data_dir, "feed_actions.parquet")
+    q = stream_reports.start_report_stream(feed, f"{base}/reports", f"{base}/outbox", f"{base}/charts", f"{base}/checkpoint")
+    q.awaitTermination()
+    return stream_reports.read_reports(spark, f"{base}/reports")
+
+
 def feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_subdir(spark, "feed-report")
     return jobs.feed_report_job(_feed(spark, data_dir), RUN_DATE, f"{base}/outbox", f"{base}/charts")
