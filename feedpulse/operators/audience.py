@@ -187,14 +187,20 @@ def first_seen(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def _activity(
+    feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date, attributes: tuple[str, ...] = ("source",)
+) -> DataFrame:
+    cols = ["time", "user_id", *attributes]
+    return feed.select(*cols).unionByName(messages.select(*cols)).where(dates_between("time", first, last))
+
+
 def cohorts(
     feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date, attributes: tuple[str, ...] = ("source",)
 ) -> DataFrame:
     """Distinct active user-days in ``[first, last]`` with each user's cohort: first
     active date and the attributes on its earliest row (ties in time: the
     alphabetically first non-NULL value of each)."""
-    cols = ["time", "user_id", *attributes]
-    rows = feed.select(*cols).unionByName(messages.select(*cols)).where(dates_between("time", first, last))
+    rows = _activity(feed, messages, first, last, attributes)
     # Earliest row of each user-day: min over (time, NULL-last, attribute).
     earliest = [F.min(F.struct("time", F.col(a).isNull().alias("is_null"), F.col(a).alias("value"))).alias(a) for a in attributes]
     days = rows.groupBy("user_id", event_date("time").alias("date")).agg(*earliest)
