@@ -3,9 +3,11 @@
 Every block of text has a tag path, from the root of the page to the element that
 holds it.  Per path, the length of its text and its punctuation are averaged over
 its blocks: running text is long and punctuated, menus are neither.  Each path's
-score is smoothed with that of the element around it, so that a heading or a short
-paragraph goes with the text it stands in.  Paths far below the best one are left
-out, as is what the markup itself calls a menu, form, advert and the like.
+score is smoothed with that of the element around it.  The paths that are not far
+below the best one show where the article is: in the article or main element that
+holds most of their text, else in the smallest element that holds all of it.  All of
+that element is kept, short items, cells and headings too, but not what the markup
+itself calls a menu, form, advert and the like.
 """
 
 from __future__ import annotations
@@ -14,13 +16,14 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements that never hold main text, and those whose content is no markup.
-SKIPPED = frozenset("nav footer aside form button select dialog menu head figcaption object audio video canvas".split())
+SKIPPED = frozenset("nav footer aside form button select dialog menu head object audio video canvas".split())
 _RAW = "script|style|noscript|template|textarea|title|svg|iframe"
 #: Words in a class, id or role that mark an element as no part of the article.
 SKIPPED_NAMES = frozenset(
@@ -34,7 +37,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end an open one of the same kind.
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
-#: A path needs this share of the best path's score.
+#: Running text has paths of at least this share of the best path's score.
 LEAST_SHARE = 0.1
 
 _ATTRIBUTES = r"""[^>"']*(?:"[^"]*"[^>"']*|'[^']*'[^>"']*)*"""
@@ -44,6 +47,7 @@ _TOKENS = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_WORD = re.compile(r"[^\W_]")
 _PUNCTUATION = re.compile(r"[.,;:!?。，！？、]")
 
 
@@ -54,26 +58,45 @@ def _is_skipped(tag: str, attributes: str, path: list[str]) -> bool:
     return tag not in ("html", "body", "article", "main") and not SKIPPED_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower()))
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """(path, text, characters in links) of every block outside skipped elements."""
-    blocks, path, pieces = [], [], []
+class _Element(NamedTuple):
+    parent: int  # place in the list of elements, where it comes before its children
+    tag: str
+    path: int  # number of its tag path
+    skipped: bool
+
+
+class _Block(NamedTuple):
+    element: int
+    text: str
+    plain: int  # characters outside links
+    only_links: bool
+
+
+def _parse(page: str) -> tuple[list[_Element], list[_Block]]:
+    """All elements of a page but inline ones, the page itself first, and all blocks."""
+    elements, blocks = [_Element(0, "", 0, False)], []
+    numbers: dict[tuple[int, str], int] = {}
+    path, inside, pieces, unlinked = [], [0], [], []
     linked = in_link = 0
-    hidden: int | None = None  # depth of the outermost skipped element
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append((tuple(path), text, linked))
+            only_links = linked > 0 and not _WORD.search(html.unescape("".join(unlinked)))
+            blocks.append(_Block(inside[-1], text, max(len(text) - linked, 0), only_links))
         pieces.clear()
+        unlinked.clear()
         linked = 0
 
     for token in _TOKENS.finditer(page):
         text = token["text"]
         if text:
-            if hidden is None:
-                pieces.append(text)
-                linked += len(text) if in_link else 0
+            pieces.append(text)
+            if in_link:
+                linked += len(text)
+            else:
+                unlinked.append(text)
             continue
         tag = (token["tag"] or "").lower()
         if not tag:
@@ -81,39 +104,77 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if tag in INLINE and not (not token["end"] and _is_skipped(tag, token["attributes"], path)) and tag not in path:
             in_link = (0 if token["end"] else 1) if tag == "a" else in_link
             continue
-        if hidden is None:
-            close_block()
+        close_block()
         if tag in VOID:
             continue
         if token["end"] or tag in _SELF_CLOSING and path and path[-1] == tag:
             if tag in path:
-                del path[len(path) - 1 - path[::-1].index(tag) :]
-                hidden = None if hidden is not None and len(path) <= hidden else hidden
+                depth = len(path) - 1 - path[::-1].index(tag)
+                del path[depth:], inside[depth + 1 :]
             if token["end"]:
                 continue
-        if hidden is None and _is_skipped(tag, token["attributes"], path):
-            hidden = len(path)
+        number = numbers.setdefault((elements[inside[-1]].path, tag), len(numbers) + 1)
+        elements.append(_Element(inside[-1], tag, number, _is_skipped(tag, token["attributes"], path)))
         path.append(tag)
-    if hidden is None:
-        close_block()
-    return blocks
+        inside.append(len(elements) - 1)
+    close_block()
+    return elements, blocks
+
+
+def _held(elements: list[_Element], blocks: list[_Block]) -> list[int]:
+    """Characters outside links that each element holds, at any depth."""
+    held = [0] * len(elements)
+    for block in blocks:
+        held[block.element] += block.plain
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].parent] += held[i]
+    return held
+
+
+def _hidden(elements: list[_Element]) -> list[bool]:
+    """Whether each element is skipped or within a skipped one."""
+    hidden = [False] * len(elements)
+    for i, e in enumerate(elements):
+        hidden[i] = hidden[e.parent] or e.skipped
+    return hidden
+
+
+def _article(elements: list[_Element], blocks: list[_Block]) -> int:
+    """The element that holds the article, of which ``blocks`` are the running text."""
+    held = _held(elements, blocks)
+    for i, e in enumerate(elements):
+        if e.tag in ("article", "main") and 2 * held[i] > held[0]:
+            return i
+    # Elements that hold all of it lie within each other; the last is the smallest.
+    return max(i for i, n in enumerate(held) if n == held[0])
 
 
 def main_text(page: str | None) -> str:
     """The main text of one page; empty for null, empty and text-free pages."""
-    blocks = text_blocks(page or "")
+    elements, blocks = _parse(page or "")
+    hidden = _hidden(elements)
+    blocks = [b for b in blocks if not hidden[b.element]]
     length, marks, count = defaultdict(float), defaultdict(int), defaultdict(int)
-    for path, text, linked in blocks:
-        length[path] += max(len(text) - linked, 0)
-        marks[path] += len(_PUNCTUATION.findall(text))
+    above = {e.path: elements[e.parent].path for e in elements}
+    for block in blocks:
+        path = elements[block.element].path
+        length[path] += block.plain
+        marks[path] += len(_PUNCTUATION.findall(block.text))
         count[path] += 1
     ratio = {p: length[p] / n * (1 + marks[p] / n) for p, n in count.items()}
     around = defaultdict(float)
     for path, value in ratio.items():
-        around[path[:-1]] = max(around[path[:-1]], value)
-    score = {p: (v + around[p[:-1]]) / 2 for p, v in ratio.items()}
+        around[above[path]] = max(around[above[path]], value)
+    score = {p: (v + around[above[p]]) / 2 for p, v in ratio.items()}
     least = LEAST_SHARE * max(score.values(), default=0)
-    return " ".join(text for path, text, _ in blocks if score[path] >= least)
+    running = [score[elements[b.element].path] >= least for b in blocks]
+    article = _article(elements, [b for b, runs in zip(blocks, running) if runs])
+    within = [False] * len(elements)
+    for i, e in enumerate(elements):
+        within[i] = i == article or within[e.parent]
+    # Outside of an article or main element, a block of nothing but links is a menu's.
+    marked = elements[article].tag in ("article", "main")
+    return " ".join(b.text for b, runs in zip(blocks, running) if runs or within[b.element] and (marked or not b.only_links))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -59,6 +59,17 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [main_text(x) for x in (None, "", "<", "<!-- ", "<p>a < b")] == ["", "", "<", "", "a < b"]
 
 
+def test_main_text_keeps_short_parts_of_the_article():
+    long = "<p>" + "Running text, of some length. " * 20 + "</p>"
+    short = "<ul><li>One item.<li><a href=x>A source</a></ul><table><tr><td>7<td>8</table><figure><figcaption>A view</figcaption></figure>"
+    text = " ".join(["Running text, of some length."] * 20)
+    menu = "<div><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></div>"
+    for around in ("article", "main", "div"):
+        page = f"<body>{menu}<{around}><header class=top><h1>Title</h1></header><section>{long}{short}</section>{long}</{around}></body>"
+        title = "" if around == "div" else "Title "
+        assert main_text(page) == f"{title}{text} One item. {'' if around == 'div' else 'A source '}7 8 A view {text}"
+
+
 def test_personal_data_spans_and_mask(documents):
     # The people, numbers and keys in these texts are made up.
     key = "0123456789abcdef" * 2
