@@ -31,6 +31,15 @@ SKIPPED_NAMES = frozenset(
     " sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead share social related recommended"
     " newsletter subscribe signup login comment comments disqus replies complementary contentinfo".split()
 )
+#: Words that may stand beside those in one name, such as site-footer or ad-slot.
+#: Names with other words, such as has-sidebar or ad-free, say something else.
+BESIDE_NAMES = frozenset(
+    "site page post posts article articles main primary secondary global mobile top bottom left right sticky fixed gdpr google"
+    " list item items links area section box block bar slot unit container wrapper widget widgets inner buttons form thread".split()
+)
+_COMMENTS = frozenset("comment comments disqus replies".split())
+#: Skipped elements that can wrap a page's text by way of its layout.
+_WRAPPERS = frozenset("form aside header".split())
 #: Elements inside a line of text, which start no new block.
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,18 +60,25 @@ _WORD = re.compile(r"[^\W_]")
 _PUNCTUATION = re.compile(r"[.,;:!?。，！？、]")
 
 
-def _is_skipped(tag: str, attributes: str, path: list[str]) -> bool:
+def _skipped_as(tag: str, attributes: str, path: list[str]) -> str:
+    """What marks an element as no part of the article: "tag", "name" or "comments";
+    empty if nothing does."""
     if tag in SKIPPED or tag == "header" and not {"article", "main"} & set(path):
-        return True
-    names = " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(attributes)))) if "=" in attributes else ""
-    return tag not in ("html", "body", "article", "main") and not SKIPPED_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower()))
+        return "name" if tag in _WRAPPERS else "tag"
+    if "=" not in attributes or tag in ("html", "body", "article", "main"):
+        return ""
+    for name in " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(attributes)))).lower().split():
+        words = {w for w in re.split(r"[_-]+", name) if w and not w[0].isdigit()}
+        if words & SKIPPED_NAMES and words <= SKIPPED_NAMES | BESIDE_NAMES:
+            return "comments" if words & _COMMENTS else "name"
+    return ""
 
 
 class _Element(NamedTuple):
     parent: int  # place in the list of elements, where it comes before its children
     tag: str
     path: int  # number of its tag path
-    skipped: bool
+    skipped: str
 
 
 class _Block(NamedTuple):
@@ -74,7 +90,7 @@ class _Block(NamedTuple):
 
 def _parse(page: str) -> tuple[list[_Element], list[_Block]]:
     """All elements of a page but inline ones, the page itself first, and all blocks."""
-    elements, blocks = [_Element(0, "", 0, False)], []
+    elements, blocks = [_Element(0, "", 0, "")], []
     numbers: dict[tuple[int, str], int] = {}
     path, inside, pieces, unlinked = [], [0], [], []
     linked = in_link = 0
@@ -101,7 +117,7 @@ def _parse(page: str) -> tuple[list[_Element], list[_Block]]:
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
-        if tag in INLINE and not (not token["end"] and _is_skipped(tag, token["attributes"], path)) and tag not in path:
+        if tag in INLINE and not (not token["end"] and _skipped_as(tag, token["attributes"], path)) and tag not in path:
             in_link = (0 if token["end"] else 1) if tag == "a" else in_link
             continue
         close_block()
@@ -114,7 +130,7 @@ def _parse(page: str) -> tuple[list[_Element], list[_Block]]:
             if token["end"]:
                 continue
         number = numbers.setdefault((elements[inside[-1]].path, tag), len(numbers) + 1)
-        elements.append(_Element(inside[-1], tag, number, _is_skipped(tag, token["attributes"], path)))
+        elements.append(_Element(inside[-1], tag, number, _skipped_as(tag, token["attributes"], path)))
         path.append(tag)
         inside.append(len(elements) - 1)
     close_block()
@@ -131,11 +147,22 @@ def _held(elements: list[_Element], blocks: list[_Block]) -> list[int]:
     return held
 
 
-def _hidden(elements: list[_Element]) -> list[bool]:
-    """Whether each element is skipped or within a skipped one."""
+def _hidden(elements: list[_Element], blocks: list[_Block]) -> list[bool]:
+    """Whether each element is skipped or within a skipped one.  What holds a main
+    element, the largest article or most of the page's text is not skipped, whatever
+    it is called; only comments can outgrow the article they belong to."""
+    held = _held(elements, blocks)
+    articles = [i for i, e in enumerate(elements) if e.tag == "article"]
+    kept = {0}
+    for i in [i for i, e in enumerate(elements) if e.tag == "main"] + sorted(articles, key=lambda i: -held[i])[:1]:
+        while i not in kept:
+            kept.add(i)
+            i = elements[i].parent
+    beside_article = len(kept) > 1
     hidden = [False] * len(elements)
-    for i, e in enumerate(elements):
-        hidden[i] = hidden[e.parent] or e.skipped
+    for i, e in enumerate(elements[1:], 1):
+        most = 2 * held[i] > held[0] and (e.skipped == "name" or e.skipped == "comments" and not beside_article)
+        hidden[i] = hidden[e.parent] or bool(e.skipped) and i not in kept and not most
     return hidden
 
 
@@ -152,7 +179,7 @@ def _article(elements: list[_Element], blocks: list[_Block]) -> int:
 def main_text(page: str | None) -> str:
     """The main text of one page; empty for null, empty and text-free pages."""
     elements, blocks = _parse(page or "")
-    hidden = _hidden(elements)
+    hidden = _hidden(elements, blocks)
     blocks = [b for b in blocks if not hidden[b.element]]
     length, marks, count = defaultdict(float), defaultdict(int), defaultdict(int)
     above = {e.path: elements[e.parent].path for e in elements}

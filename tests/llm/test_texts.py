@@ -70,6 +70,15 @@ def test_main_text_keeps_short_parts_of_the_article():
         assert main_text(page) == f"{title}{text} One item. {'' if around == 'div' else 'A source '}7 8 A view {text}"
 
 
+def test_main_text_is_found_in_wrappers_named_after_other_parts():
+    text = "Running text, of some length."
+    for name in ("site has-sidebar", "no-sidebar", "ad-free", "sidebar", "promo"):
+        assert main_text(f'<div class="{name}"><article><p>{text}</article></div><div class="site-footer">Us, here.</div>') == text
+        assert main_text(f'<form><div class="{name}"><p>{text}</div></form><div id="ad-slot-3">Buy, now.</div>') == text
+    comments = f"<ol class=comment-list><li><article>{text}</article><li><article>{text}</article></ol>"
+    assert main_text(f"<article><p>{text} {text}</article>{comments}") == f"{text} {text}"
+
+
 def test_personal_data_spans_and_mask(documents):
     # The people, numbers and keys in these texts are made up.
     key = "0123456789abcdef" * 2
