@@ -6,10 +6,10 @@ their last letters.  Within its class a word has the frequency it has in the
 training texts, so the model gives every text a proper probability.
 
 Training is Baum-Welch: tasks compute the expected counts of moves and classes for
-their texts, the counts are added up, and new probabilities follow.  Each pass takes
-another part of the training texts, so all of them are learned from once.  Scoring
-runs the forward recursion over the whole text, scaled at each word.  Word counts
-are joined by word, since the vocabulary grows with the corpus.
+their texts, the counts are added up, and new probabilities follow.  Every pass takes
+all training texts, since its counts alone make the new probabilities.  Scoring runs
+the forward recursion over the whole text, scaled at each word.  Word counts are
+joined by word, since the vocabulary grows with the corpus.
 """
 
 from __future__ import annotations
@@ -112,14 +112,26 @@ def _expected_counts(classes: np.ndarray, real: np.ndarray, start: np.ndarray, m
     return out
 
 
-def _train(train: DataFrame, classes: _Classes, share: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, move and class probabilities.  ``share``: each class's part of all tokens."""
+def _first_guess(share: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, move and class probabilities to begin with: lasting states that differ
+    at random.  ``share``: each class's part of all tokens."""
     random = np.random.default_rng(0)
     start = np.full(STATES, 1 / STATES)
     move = np.full((STATES, STATES), 0.1 / (STATES - 1)) + np.eye(STATES) * (0.9 - 0.1 / (STATES - 1))
     emit = share * np.exp(random.normal(0, 0.5, (STATES, len(share))))
-    emit /= emit.sum(1, keepdims=True)
-    for turn in range(PASSES):
+    return start, move, emit / emit.sum(1, keepdims=True)
+
+
+def _probabilities(counts: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, move and class probabilities by the expected counts of all texts."""
+    start, move, emit = counts[:, 0] + 1, counts[:, 1 : 1 + STATES] + 1, counts[:, 1 + STATES :] + 20 * share
+    return start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True)
+
+
+def _train(train: DataFrame, classes: _Classes, share: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, move and class probabilities.  ``share``: each class's part of all tokens."""
+    start, move, emit = _first_guess(share)
+    for _ in range(PASSES):
 
         def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             total = np.zeros((STATES, 1 + STATES + len(share)))
@@ -137,13 +149,8 @@ def _train(train: DataFrame, classes: _Classes, share: np.ndarray) -> tuple[np.n
                     total += _expected_counts(grid[a : a + 512], real[a : a + 512], start, move, emit)
             return total
 
-        part = train.where(F.pmod("row", F.lit(PASSES)) == turn).select("text")
-        counts = array_sum(part, count, (STATES, 1 + STATES + len(share)))
-        start = (counts[:, 0] + 1) / (counts[:, 0] + 1).sum()
-        move = counts[:, 1 : 1 + STATES] + 1
-        move /= move.sum(1, keepdims=True)
-        emit = counts[:, 1 + STATES :] + 20 * share
-        emit /= emit.sum(1, keepdims=True)
+        counts = array_sum(train.select("text"), count, (STATES, 1 + STATES + len(share)))
+        start, move, emit = _probabilities(counts, share)
     return start, move, emit
 
 

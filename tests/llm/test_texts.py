@@ -4,12 +4,13 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedpulse.llm.bpe_codec import encode_and_decode
-from feedpulse.llm.hidden_markov import STATES, _log_likelihood, score_texts
+from feedpulse.llm.hidden_markov import ENDINGS, PASSES, STATES, _Classes, _first_guess, _log_likelihood, _probabilities, _tokens, _train, score_texts
 from feedpulse.llm.lexicon import Lexicon, compile_words
 from feedpulse.llm.main_text import main_text
 from feedpulse.llm.personal_data import find_personal_data, masked, written
@@ -142,6 +143,32 @@ def test_scaled_forward_recursion_sums_over_all_paths():
     assert np.allclose(got, paths)
 
 
+def test_training_counts_all_texts_in_every_pass(documents, prose):
+    table = documents([prose(n) for n in (1, 5, 40, 90)])
+    share = np.random.default_rng(1).dirichlet([1] * ENDINGS)
+    texts = [_tokens(pa.array([r.text]))[1] for r in table.select("text").collect()]
+    start, move, emit = _first_guess(share)
+    for _ in range(PASSES):
+        counts = np.zeros((STATES, 1 + STATES + ENDINGS))
+        seen = emit * ENDINGS  # near 1, so that long products stay in range
+        for text in texts:
+            forward, after = [start * seen[:, text[0]]], [np.ones(STATES)]
+            for c in text[1:]:
+                forward.append(forward[-1] @ move * seen[:, c])
+            for c in text[:0:-1]:
+                after.insert(0, move @ (seen[:, c] * after[0]))
+            whole = forward[-1].sum()
+            counts[:, 0] += forward[0] * after[0] / whole
+            for t, c in enumerate(text):
+                counts[:, 1 + STATES + c] += forward[t] * after[t] / whole
+                if t:
+                    counts[:, 1 : 1 + STATES] += np.outer(forward[t - 1], seen[:, c] * after[t]) * move / whole
+        start, move, emit = _probabilities(counts, share)
+    none = _Classes(np.array([], np.uint64), np.array([], np.int64))
+    for got, expected in zip(_train(table.selectExpr("text", "doc_id as row"), none, share), (start, move, emit)):
+        assert np.allclose(got, expected, rtol=1e-6)
+
+
 def test_model_beats_word_frequency_on_held_out_texts(documents, prose):
     other = str.maketrans("abdeiknorstu", "zpqflmvwxyhg")
     texts = [prose(80) if i % 2 else prose(80).translate(other) for i in range(300)]
