@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,6 @@ PASSES = 6
 OWN_CLASS, COUNTED = 2_000, 100_000
 #: Classes shared by other words.
 ENDINGS = 1_024
-#: Training texts are cut into runs of so many words, which train side by side.
-RUN = 128
 #: Added to every count, also to that of the one slot for all unknown words.
 EXTRA = 0.1
 
@@ -86,29 +85,47 @@ class _Classes:
         return np.where((rank >= 0) & (rank < OWN_CLASS), ENDINGS + rank, endings)
 
 
-def _expected_counts(classes: np.ndarray, real: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> np.ndarray:
-    """Expected starts, moves and classes per state, for runs of equal length
-    (one per row) of which ``real`` marks the tokens that exist."""
-    n, length = classes.shape
-    seen = np.where(real[:, :, None], emit.T[classes], 1.0)
-    forward = np.empty((length, n, STATES))
-    scale = np.empty((length, n, 1))
-    for t in range(length):
-        now = (start if t == 0 else forward[t - 1] @ move) * seen[:, t]
-        scale[t] = now.sum(1, keepdims=True)
-        forward[t] = now / scale[t]
-    out = np.zeros((STATES, 1 + STATES + emit.shape[1]))
-    after = np.ones((n, STATES))
-    for t in range(length - 1, -1, -1):
-        here = forward[t] * after * real[:, t, None]
-        for state in range(STATES):
-            out[state, 1 + STATES :] += np.bincount(classes[:, t], here[:, state], minlength=emit.shape[1])
+def _expected_counts(classes: np.ndarray, sizes: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> np.ndarray:
+    """Expected starts, moves and classes per state, for whole texts of one token at
+    least.  Texts advance together, longest first, so that those that have ended drop
+    off the end; the arrays hold all first tokens, then all second ones, and so on."""
+    order = np.argsort(-sizes, kind="stable")
+    length = sizes[order]
+    running = len(length) - np.searchsorted(length[::-1], np.arange(length.max(initial=0)), "right")
+    at = np.concatenate(([0], np.cumsum(running)))
+    place = np.repeat(np.arange(len(running)), running)
+    text = np.arange(at[-1]) - at[place]
+    classes = classes[(np.cumsum(sizes) - sizes)[order][text] + place]
+    # ``ahead`` starts as the chance of each token in each state.
+    forward, ahead = np.empty((len(classes), STATES)), np.ascontiguousarray(emit.T)[classes]
+    ends = at.tolist()
+    for t, (a, b) in enumerate(zip(ends, ends[1:])):
+        now = forward[a:b]
         if t:
-            ahead = seen[:, t] * after / scale[t]
-            out[:, 1 : 1 + STATES] += move * (forward[t - 1].T @ (ahead * real[:, t, None]))
-            after = ahead @ move.T
+            np.matmul(forward[before : before + b - a], move, out=now)
+            now *= ahead[a:b]
         else:
-            out[:, 0] += here.sum(0)
+            np.multiply(ahead[a:b], start, out=now)
+        scale = now.sum(1, keepdims=True)
+        now /= scale
+        ahead[a:b] /= scale
+        before = a
+    out = np.zeros((STATES, 1 + STATES + emit.shape[1]))
+    if len(running) > 1:
+        back = move.T.copy()
+        for t in range(len(running) - 1, 0, -1):
+            a, b = ends[t], ends[t + 1]
+            n = ends[t + 2] - b if t + 2 < len(ends) else 0
+            if n:
+                ahead[a : a + n] *= ahead[b : b + n] @ back
+        later = np.arange(ends[1], ends[-1])
+        earlier = later - running[place[ends[1] :] - 1]
+        out[:, 1 : 1 + STATES] = move * (forward[earlier].T @ ahead[ends[1] :])
+        # What follows a token weighs its states; nothing follows a text's last one.
+        forward[earlier] *= ahead[ends[1] :] @ back
+    out[:, 0] = forward[: ends[1]].sum(0) if len(running) else 0
+    for state in range(STATES):
+        out[state, 1 + STATES :] = np.bincount(classes, forward[:, state], minlength=emit.shape[1])
     return out
 
 
@@ -130,26 +147,27 @@ def _probabilities(counts: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, n
 
 def _train(train: DataFrame, classes: _Classes, share: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, move and class probabilities.  ``share``: each class's part of all tokens."""
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, "text"):
+            hashes, endings, sizes = _tokens(piece["text"])
+            found = classes.of(classes.rank(hashes), endings).astype(np.uint16)
+            ends = np.concatenate(([0], 2 * np.cumsum(sizes))).astype(np.int32)
+            texts = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(found)])
+            yield pa.record_batch([texts], ["classes"])
+
+    texts = train.select("text").mapInArrow(classify, "classes binary").checkpoint()
     start, move, emit = _first_guess(share)
     for _ in range(PASSES):
 
         def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             total = np.zeros((STATES, 1 + STATES + len(share)))
-            for piece in slices(batches, "text"):
-                hashes, endings, sizes = _tokens(piece["text"])
-                runs = -(-sizes // RUN)
-                first = np.concatenate(([0], np.cumsum(runs)))
-                place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                row = np.repeat(first[:-1], sizes) + place // RUN
-                grid = np.zeros((first[-1], RUN), np.int64)
-                real = np.zeros(grid.shape, bool)
-                grid[row, place % RUN] = classes.of(classes.rank(hashes), endings)
-                real[row, place % RUN] = True
-                for a in range(0, len(grid), 512):
-                    total += _expected_counts(grid[a : a + 512], real[a : a + 512], start, move, emit)
+            for piece in slices(batches, "classes"):
+                found = np.frombuffer(b"".join(piece["classes"].to_pylist()), np.uint16)
+                total += _expected_counts(found, pc.binary_length(piece["classes"]).to_numpy() // 2, start, move, emit)
             return total
 
-        counts = array_sum(train.select("text"), count, (STATES, 1 + STATES + len(share)))
+        counts = array_sum(texts, count, (STATES, 1 + STATES + len(share)))
         start, move, emit = _probabilities(counts, share)
     return start, move, emit
 

@@ -143,14 +143,14 @@ def test_scaled_forward_recursion_sums_over_all_paths():
     assert np.allclose(got, paths)
 
 
-def test_training_counts_all_texts_in_every_pass(documents, prose):
-    table = documents([prose(n) for n in (1, 5, 40, 90)])
+def test_training_counts_all_of_all_texts_in_every_pass(documents, prose):
+    table = documents([prose(n) for n in (1, 5, 40, 90, 300)])
     share = np.random.default_rng(1).dirichlet([1] * ENDINGS)
     texts = [_tokens(pa.array([r.text]))[1] for r in table.select("text").collect()]
     start, move, emit = _first_guess(share)
     for _ in range(PASSES):
         counts = np.zeros((STATES, 1 + STATES + ENDINGS))
-        seen = emit * ENDINGS  # near 1, so that long products stay in range
+        seen = emit / emit.mean(0)  # near 1, so that long products stay in range
         for text in texts:
             forward, after = [start * seen[:, text[0]]], [np.ones(STATES)]
             for c in text[1:]:
