@@ -163,7 +163,8 @@ def _filed(nodes: DataFrame, limit: int, percent: int) -> DataFrame:
     firsts = nodes.select("node", "n", typical.alias("typical"), "start", F.posexplode("start").alias("at", "key"))
     none = F.array().cast("array<long>")
     later = F.when(F.col("n") <= limit, F.slice(start, F.col("at") + 2, F.size(start))).otherwise(none)
-    alone = (F.col("n") > _least(F.lit(limit), percent)) & (F.col("at") < F.size(start) - 1)
+    # The smallest heavy set has one shingle more than the limit.
+    alone = (F.col("n") >= _least(F.lit(limit + 1), percent)) & (F.col("at") < F.size(start) - 1)
     partners = F.concat(later, F.when(alone, F.array(F.lit(None).cast("long"))).otherwise(none))
     filed = firsts.select("node", "n", "typical", "key", F.explode(partners).alias("partner"))
     key = F.when(F.col("partner").isNull(), F.col("key")).otherwise(F.xxhash64("key", "partner"))

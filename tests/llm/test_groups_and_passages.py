@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedpulse.llm.components import connected_components
 from feedpulse.llm.neighbour_graph import near_vectors
 from feedpulse.llm.repeated_passages import COVERS, without_repeats
-from feedpulse.llm.shingle_join import similar_groups
+from feedpulse.llm.shingle_join import LARGEST_LIGHT, _filed, _least, similar_groups
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -54,6 +54,24 @@ def test_similar_groups_match_brute_force(documents, prose, size, percent):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_nested_sets_share_a_list_at_every_light_limit(spark, percent):
+    # Of two sets, the smaller one lacks the larger one's rarest shingles.
+    def start(n, lacking=0):
+        return list(range(lacking, lacking + min(n, n - _least(n, percent) + 2)))
+
+    rows, asked = [], []  # sets 2 * limit and 2 * limit + 1 are to meet at that limit
+    for limit in range(1, LARGEST_LIGHT + 1):
+        heavy, light = limit + 1, _least(limit + 1, percent)
+        if light * 100 >= (light + 1) * percent:  # smaller sets meet as copies only
+            asked.append(limit)
+            rows += [(2 * limit, heavy, start(heavy)), (2 * limit + 1, light, start(light, heavy - light))]
+    table = spark.createDataFrame(rows, "node long, n long, start array<long>")
+    lists = _filed(table, F.shiftright("node", 1), percent).groupBy(F.shiftright("node", 1).alias("limit"), "list")
+    shared = lists.agg(F.countDistinct("node").alias("sets")).where("sets > 1").select("limit").distinct().collect()
+    assert sorted(r.limit for r in shared) == asked
+
+
 def test_similar_groups_of_an_empty_table(documents):
     assert similar_groups(documents([], odd=False)).count() == 0
 
