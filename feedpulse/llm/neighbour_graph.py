@@ -10,8 +10,11 @@ Where near-duplicates fill a list, the list is enlarged to the whole component:
 members are compared with each other block by block, and only the number of links
 of each is kept, so that a large group never becomes a table of all its pairs.
 
-The search ends when an audit, which compares some vectors with all others, finds the
-recall wanted; otherwise it starts again from new planes and adds what it finds.
+The search starts again from new planes, and adds what it finds, until two lone vectors
+at the threshold have met in a start list with the chance wanted, and until an audit,
+which compares some vectors with all others, finds the recall wanted.  Every audited
+vector counts alike, and those outside large groups are audited by themselves, so that
+the many links of a large group don't hide missing small ones.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.components import connected_components
+from feedpulse.llm.keys import with_numbers
 
 #: Vectors compared with each other at a time; larger lists are dealt out anew in
 #: every round.
@@ -37,7 +41,8 @@ NEAREST, OTHERS = 6, 6
 ROUNDS = 2
 #: Sets of random planes from which a search starts.
 STARTS = 10
-#: Vectors that the audit compares with all others.
+#: Vectors that the audit compares with all others, of all and of those in no
+#: component larger than a list.
 AUDITED = 200
 
 _FOUND = "a long, b long, cosine double"
@@ -105,26 +110,46 @@ def _lists(edges: DataFrame, least: float) -> DataFrame:
     return kept.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "cosine").distinct()
 
 
-def _recall(groups: DataFrame, vectors: DataFrame, least: float) -> float:
-    """Share of the links of AUDITED vectors, compared with all, whose ends are in
-    one component."""
-    asked = vectors.orderBy(F.xxhash64("node", F.lit(7))).limit(AUDITED).toArrow()
-    if not len(asked):
-        return 1.0
-    nodes = asked["node"].to_numpy()
-    unit = _unit(np.array(asked["vector"].to_pylist()))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                i, j = np.nonzero(unit @ _unit(batch["vector"].flatten().to_numpy().reshape(len(batch), -1)).T >= least)
-                yield pa.record_batch([pa.array(nodes[i]), pa.array(batch["node"].to_numpy()[j])], ["a", "b"])
+def _starts_needed(bits: int, least: float, recall: float) -> int:
+    """Searches after which two vectors at the threshold have shared a start list with
+    a chance of ``recall``."""
+    side = 1 - math.acos(max(min(least, 1.0), -1.0)) / math.pi
+    missed = (1 - side**bits) ** STARTS
+    if not 0 < missed < 1 or recall >= 1:
+        return 1
+    return max(math.ceil(math.log(1 - recall) / math.log(missed)), 1)
 
-    links = vectors.mapInArrow(scan, "a long, b long").where("a != b")
-    for end in ("a", "b"):
-        links = links.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}")), end, "left")
-    total, found = links.agg(F.count("*"), F.count_if(F.col("in_a") == F.col("in_b"))).first()
-    return found / total if total else 1.0
+
+def _recall(groups: DataFrame, vectors: DataFrame, least: float) -> float:
+    """Average share of a vector's links whose ends are in one component, by AUDITED
+    vectors compared with all: the lower of that among all vectors and that among
+    those outside large components."""
+    large = groups.groupBy("component").agg(F.count("*").alias("members")).where(F.col("members") > NEAREST + OTHERS)
+    placed = with_numbers(groups.select("node", "component"), large, "component", "left")
+    placed = vectors.join(placed, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
+    outside = placed.where("members is null")
+    recalls = []
+    for asked in (placed, outside):
+        asked = asked.select("node", "component", "vector").orderBy(F.xxhash64("node", F.lit(7))).limit(AUDITED).toArrow()
+        if not len(asked):
+            continue
+        nodes, components = asked["node"].to_numpy(), asked["component"].to_numpy()
+        unit = _unit(np.array(asked["vector"].to_pylist()))
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            links, found = np.zeros((2, len(nodes)), np.int64)
+            for batch in batches:
+                if len(batch):
+                    linked = unit @ _unit(batch["vector"].flatten().to_numpy().reshape(len(batch), -1)).T >= least
+                    linked &= nodes[:, None] != batch["node"].to_numpy()
+                    links += linked.sum(1)
+                    found += (linked & (components[:, None] == batch["component"].to_numpy())).sum(1)
+            yield pa.record_batch([pa.array(nodes), pa.array(links), pa.array(found)], ["node", "links", "found"])
+
+        counts = placed.select("node", "component", "vector").mapInArrow(scan, "node long, links long, found long")
+        counts = counts.groupBy("node").agg(F.sum("links").alias("links"), F.sum("found").alias("found")).where("links > 0")
+        recalls.append(counts.agg(F.avg(F.col("found") / F.col("links"))).first()[0])
+    return min((r for r in recalls if r is not None), default=1.0)
 
 
 def _count_links(members: DataFrame, least: float) -> DataFrame:
@@ -154,14 +179,15 @@ def _count_links(members: DataFrame, least: float) -> DataFrame:
 
 
 def near_vectors(
-    embeddings: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding", recall: float = 0.99, searches: int = 6
+    embeddings: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding", recall: float = 0.99, searches: int = 20
 ) -> DataFrame:
     """One row (id, n_links, component_id, kept) per vector.
 
     Vectors link when their cosine, in double precision, is at least ``least``;
     none below links.  n_links counts the others linked directly, component_id is
     the smallest id that links lead to, kept marks the row with that id.  Searching
-    ends at the ``recall`` wanted, by audit, or after ``searches`` starts.
+    ends at the ``recall`` wanted, by audit; if ``searches`` starts don't reach it, a
+    RuntimeError gives the recall found.
 
     Vectors that are null, empty, zero, or hold null or non-finite components link
     with nothing, and so do vectors of different lengths.  Equal vectors are one
@@ -192,8 +218,13 @@ def near_vectors(
                 around = around.union(vectors.select(F.col("node").cast("string"), "node"))
             components = connected_components(joined).checkpoint()
             joined = components.toDF("a", "b")
-            if _recall(components, vectors, least) >= recall:
+            if search + 1 < min(_starts_needed(bits, least, recall), searches):
+                continue
+            reached = _recall(components, vectors, least)
+            if reached >= recall:
                 break
+        else:
+            raise RuntimeError(f"{searches} searches found links at a recall of {reached}, not {recall}")
         members = components.join(vectors, "node").join(copies, "node")
         groups = groups.union(components.join(_count_links(members, least), "node").select("node", "component", "others"))
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.llm.components import connected_components
-from feedpulse.llm.neighbour_graph import near_vectors
+from feedpulse.llm.neighbour_graph import _recall, _starts_needed, near_vectors
 from feedpulse.llm.repeated_passages import COVERS, without_repeats
 from feedpulse.llm.shingle_join import LARGEST_LIGHT, _filed, _least, similar_groups
 
@@ -111,3 +111,24 @@ def test_near_vectors_match_brute_force(spark):
     links = [(a, b) for a, b in combinations(range(len(vectors)), 2) if cosine(vectors[a], vectors[b]) >= 0.9] + [(1006, 1007)]
     group, count = lowest([i for i, _ in rows], links), Counter(i for pair in links for i in pair)
     assert {i: (r.n_links, r.component_id, r.kept) for i, r in got.items()} == {i: (count[i], group[i], group[i] == i) for i, _ in rows}
+
+
+def test_audit_sees_missed_pairs_beside_a_large_group(spark):
+    import numpy as np
+
+    centers = np.eye(32)
+    vectors = [centers[0] + 0.01 * centers[1 + k % 20] * (1 + k) / 60 for k in range(60)]
+    vectors += [centers[21 + k // 2] + 0.01 * (k % 2) for k in range(20)]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "node long, vector array<double>")
+    large = [(i, 0) for i in range(60)]
+    groups = lambda pairs: spark.createDataFrame(large + pairs, "node long, component long")
+    assert _recall(groups([]), table, 0.9) == 0
+    assert _recall(groups([(i, i // 2 * 2) for i in range(60, 70)]), table, 0.9) == 0.5
+    assert _recall(groups([(i, i // 2 * 2) for i in range(60, 80)]), table, 0.9) == 1
+    assert [_starts_needed(bits, 0.9, 0.99) for bits in (0, 5, 12, 16)] == [1, 1, 3, 6]
+
+
+def test_search_fails_rather_than_miss_its_recall(spark):
+    table = spark.createDataFrame([(i, [1.0, i / 100]) for i in range(4)], "vec_id long, embedding array<double>")
+    with pytest.raises(RuntimeError, match="recall of 1.0"):
+        near_vectors(table, recall=1.1, searches=1)
