@@ -33,8 +33,8 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
             seen = Counter(w for t in piece["text"].to_pylist() if t for w in t.split(" "))
-            # Words met once in a slice are left out: they can't be frequent.
-            often = {w: n for w, n in seen.items() if n > 1 and w and "\0" not in w and len(w) <= LONGEST // 4}
+            # Also words met once here, which can be frequent over all slices.
+            often = {w: n for w, n in seen.items() if w and "\0" not in w and len(w) <= LONGEST // 4}
             yield pa.record_batch([pa.array(often, pa.string()), pa.array(often.values(), pa.int64())], ["word", "n"])
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedpulse.llm.bpe_codec import encode_and_decode
+from feedpulse.llm.bpe_codec import encode_and_decode, frequent_words
 from feedpulse.llm.hidden_markov import ENDINGS, PASSES, STATES, _Classes, _first_guess, _log_likelihood, _probabilities, _tokens, _train, score_texts
 from feedpulse.llm.lexicon import Lexicon, compile_words
 from feedpulse.llm.main_text import main_text
@@ -43,6 +43,11 @@ def test_encoding_and_decoding_equal_the_library(documents, prose):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_words_met_once_in_each_of_many_slices_are_frequent(spark):
+    rows = spark.sparkContext.parallelize([(f"everywhere only{i}",) for i in range(6)], 6)
+    assert frequent_words(spark.createDataFrame(rows, "text string"), most=1) == ["everywhere"]
+
+
 def test_lexicon_numbers_its_words():
     words = sorted({"a", "an", "and", "band", "hand", "éa", "x" * 40}, key=str.encode)
     lexicon = Lexicon(compile_words([w.encode() for w in words]))
