@@ -31,9 +31,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps, of documents alike in their 5-word shingles, the one with the lowest id."""
-    others = similar_groups(docs, shingle_words=5, percent=80).where("doc_id != component_id").select("doc_id")
-    return with_keys(docs, others, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps, of documents alike in their 5-word shingles, one with the lowest id.
+    Of rows that repeat both id and text one stays."""
+    found = similar_groups(docs, shingle_words=5, percent=80).select(F.col("row").alias("_row"), "n_shingles", "kept").checkpoint()
+    left = with_keys(_with_row(docs), found.where("not kept").select("_row"), "_row", "left_anti")
+    repeated = found.where("kept and n_shingles > 0").groupBy("_row").count().where("count > 1").select("_row").checkpoint()
+    once = with_keys(left, repeated, "_row", "left_anti").select(*docs.columns)
+    return once.union(with_keys(left, repeated, "_row").dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by the Jaccard similarity of their 4-word shingles."""
-    return similar_groups(_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+    groups = similar_groups(_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -244,12 +244,14 @@ def similar_groups(
     shingle_words: int = 5,
     percent: int = 80,
 ) -> DataFrame:
-    """One row (id, n_shingles, component_id) per document.
+    """One row (id, n_shingles, component_id, row, kept) per document.
 
     Two documents are linked when their sets of ``shingle_words``-word shingles,
     A-Z lower-cased, have a Jaccard similarity of at least ``percent`` / 100;
     component_id is the smallest id that links lead to, the document itself
-    included.  No link between different texts is missed.
+    included.  No link between different texts is missed.  ``row`` is a hash of id and
+    text by which to join the documents; ``kept`` marks one such hash per group, of a
+    document with the smallest id, and all documents that link with nothing.
 
     ``percent`` must be above 50, so that alike sets share two shingles at least.
     A text of fewer words is one shingle.  Null, empty and blank texts have no
@@ -259,8 +261,8 @@ def similar_groups(
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100")
-    docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    docs = docs.withColumn("row", F.xxhash64("id", "text"))
+    row = F.xxhash64(F.col(id_col), F.col(text_col)).alias("row")
+    docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), row)
     classes, mean = _shingle_classes(docs, shingle_words)
     sets = _sets(docs, classes, shingle_words, percent).checkpoint()
 
@@ -295,12 +297,15 @@ def similar_groups(
     rest = _verified(worth_comparing(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))), docs, shingle_words, percent)
 
     groups = connected_components(joined.toDF("a", "b").union(rest))
-    result = sets.select("id", "n", *same_set[:2]).join(copies, same_set, "left")
-    result = result.join(groups, "node", "left").select("id", "n", F.coalesce("component", "node").alias("component")).checkpoint()
-    lowest = result.where("component is not null").groupBy("component").agg(F.min("id").alias("lowest"), F.count("*").alias("members"))
-    lowest = lowest.where("members > 1").select("component", "lowest")
+    result = sets.select("row", "id", "n", *same_set[:2]).join(copies, same_set, "left")
+    result = result.join(groups, "node", "left").select("row", "id", "n", F.coalesce("component", "node").alias("component")).checkpoint()
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("first")
+    lowest = result.where("component is not null").groupBy("component").agg(F.min("id").alias("lowest"), first, F.count("*").alias("members"))
+    lowest = lowest.where("members > 1").select("component", "lowest", "first")
     return with_numbers(result, lowest, "component", "left").select(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),
         F.coalesce("lowest", "id").alias("component_id"),
+        "row",
+        F.coalesce(F.col("row") == F.col("first"), F.lit(True)).alias("kept"),
     )

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_group
 from feedpulse.llm.components import connected_components
 from feedpulse.llm.neighbour_graph import _recall, _starts_needed, near_vectors
 from feedpulse.llm.repeated_passages import COVERS, without_repeats
@@ -76,6 +77,15 @@ def test_similar_groups_of_an_empty_table(documents):
     assert similar_groups(documents([], odd=False)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, prose):
+    a, b, c, d = (prose(60) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a + " more"), (2, b), (None, c), (None, c + " more"), (None, c), (3, d), (4, None), (4, None)]
+    left = one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    kept = [(r.doc_id, r.text) for r in left]
+    assert sorted(i for i, _ in kept if i) == [1, 2, 3, 4, 4] and {(1, a), (2, b), (3, d)} < set(kept)
+    assert len([t for i, t in kept if i is None]) == 1
+
+
 def test_covers_hold_every_difference():
     for period, cover in COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
