@@ -3,11 +3,15 @@ function of the session and the folder that holds <table>.parquet."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.bpe_codec import encode_and_decode
+from feedpulse.llm.exact_search import highest_products
 from feedpulse.llm.hidden_markov import score_texts
+from feedpulse.llm.keys import with_numbers
 from feedpulse.llm.main_text import extract_main_text
 from feedpulse.llm.neighbour_graph import near_vectors
 from feedpulse.llm.personal_data import KINDS, find_personal_data, written
@@ -15,7 +19,9 @@ from feedpulse.llm.quality_votes import judge_quality
 from feedpulse.llm.repeated_passages import without_repeats
 from feedpulse.llm.shingle_join import similar_groups
 from feedpulse.llm.source_mix import mix_sources
+from feedpulse.llm.token_alignment import align_tokens
 from feedpulse.llm.token_counts import count_tokens
+from feedpulse.llm.vector_codes import encode_vectors, learn_codebooks
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +85,28 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     coded = encode_and_decode(_table(spark, data_dir, "documents"))
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    found = align_tokens(_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    rows = _table(spark, data_dir, "embeddings")
+    return highest_products(rows, rows.where("vec_id % 100 = 0"), k=10, scale=1024)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight parts, with its error and its label's."""
+    rows = _table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = learn_codebooks(rows, positions=8, entries=16, rounds=6, scale=4096)
+    codes = encode_vectors(rows, books, scale=4096).withColumn("_label", F.struct("label"))
+    totals = codes.groupBy("_label").agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return with_numbers(codes, totals, "_label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
