@@ -87,6 +87,15 @@ def _known_forms(text: Column, kind: str) -> Column:
     return F.when(text.rlike(HINTS[kind]), spans).otherwise(none)
 
 
+def _introduction(text: Column, end: Column) -> Column:
+    """The last two words of the first ``end`` characters; '' if there are fewer."""
+    words = r"(?<!\S)(\S++\s++\S++)[\s\"'(\[]*$"
+    near = F.substring(text, F.greatest(end - 59, F.lit(1)), F.least(end, F.lit(60)))
+    # Where these characters don't hold both words whole, all before them are read.
+    enough = (end <= 60) | near.rlike(r"\s" + words)
+    return F.when(enough, F.regexp_extract(near, words, 1)).otherwise(F.regexp_extract(F.substring(text, F.lit(1), end), words, 1))
+
+
 def _introduced(candidates: DataFrame) -> DataFrame:
     """The candidates that qualified patterns introduce, besides the seeds."""
     edges = candidates.groupBy("pattern", "value").agg(F.max("seed").alias("known")).checkpoint()
@@ -114,8 +123,7 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     docs = documents.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     base = F.concat(*[_known_forms(F.col("text"), kind) for kind in KINDS[:4]])
     maybe = F.when(F.col("text").rlike(IDENTIFIER), _matches(F.col("text"), IDENTIFIER))
-    before = lambda m: F.regexp_extract(F.substring(F.col("text"), F.greatest(m["start"] - 59, F.lit(1)), F.least(m["start"], F.lit(60))), r"(\S++\s++\S++)[\s\"'(\[]*$", 1)
-    maybe = F.transform(maybe, lambda m: F.struct(F.lower(before(m)).alias("pattern"), m["value"].alias("value"), m["start"].alias("start"), m["end"].alias("end")))
+    maybe = F.transform(maybe, lambda m: F.struct(F.lower(_introduction(F.col("text"), m["start"])).alias("pattern"), m["value"].alias("value"), m["start"].alias("start"), m["end"].alias("end")))
     found = docs.select("id", "row", base.alias("base"), maybe.alias("maybe")).checkpoint()
 
     inside = F.exists("base", lambda b: (b["start"] < F.col("m.end")) & (F.col("m.start") < b["end"]))

@@ -162,8 +162,8 @@ def judge_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # At most three to the power of the number of rules, whatever the corpus.
     seen = measured.where("n_words > 0").groupBy("votes").count().collect()
-    combos = np.array([r["votes"] for r in seen]).reshape(len(seen), -1)
-    learned = learn_accuracies(combos, np.array([r["count"] for r in seen], float)) if seen else []
+    # Without any words there is nothing to learn from, and every text has failed.
+    learned = learn_accuracies(np.array([r["votes"] for r in seen]), np.array([r["count"] for r in seen], float)) if seen else []
     table = documents.sparkSession.createDataFrame([(r["votes"], float(p)) for r, p in zip(seen, learned)], "votes array<int>, probability double")
     judged = measured.join(F.broadcast(table), "votes", "left").withColumn("probability", F.coalesce("probability", F.lit(0.0)))
     kept = ~F.col("base_failed") & (F.col("probability") >= least)
