@@ -39,8 +39,6 @@ LEAVE_DATE = dt.date(2024, 5, 26)
 DROP_DAY = dt.date(2024, 5, 11)
 AB_EXPERIMENT = 202404170002
 AA_EXPERIMENT = 202404100001
-# Log files are taken however late they arrive.
-KEEP_FILES = "3650d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -82,8 +80,8 @@ def event_log_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both logs stored by UTC date and read back; the second intake finds nothing new."""
     store = fresh_subdir(spark, "events")
     for _ in range(2):
-        take_files(scans.stream_feed(spark, data_dir, "feed_actions.parquet", max_age=KEEP_FILES), store, "feed")
-        take_files(scans.stream_messages(spark, data_dir, "message_actions.parquet", max_age=KEEP_FILES), store, "messenger")
+        take_files(scans.stream_feed(spark, data_dir, "feed_actions.parquet"), store, "feed")
+        take_files(scans.stream_messages(spark, data_dir, "message_actions.parquet"), store, "messenger")
     return read_events(spark, store, "feed").unionByName(read_events(spark, store, "messenger"))
 
 

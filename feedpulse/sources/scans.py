@@ -23,6 +23,10 @@ from feedpulse.sources.schemas import (
 )
 
 
+#: File streams pass over nothing by default: a hundred years.
+ANY_AGE = "36500d"
+
+
 def _read(spark: SparkSession, path: str, schema: TableSchema, fmt: str) -> DataFrame:
     use_utc(spark)
     return conform(spark.read.format(fmt).load(path), schema)
@@ -65,7 +69,7 @@ def _stream(
     schema: TableSchema,
     fmt: str,
     max_files: int | None,
-    max_age: str | None = None,
+    max_age: str,
 ) -> DataFrame:
     use_utc(spark)
     # A file source needs its schema up front: take it from the files' own
@@ -74,9 +78,7 @@ def _stream(
     reader = spark.readStream.format(fmt).schema(file_schema).option("pathGlobFilter", pattern)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if max_age is not None:
-        reader = reader.option("maxFileAge", max_age)
-    return conform(reader.load(folder), schema)
+    return conform(reader.option("maxFileAge", max_age).load(folder), schema)
 
 
 def stream_feed(
@@ -85,10 +87,11 @@ def stream_feed(
     pattern: str = "*.parquet",
     fmt: str = "parquet",
     max_files: int | None = None,
-    max_age: str | None = None,
+    max_age: str = ANY_AGE,
 ) -> DataFrame:
     """The feed log as a stream of files matching ``pattern`` that land in ``folder``.
-    Files that are older than the newest by ``max_age`` (a week by default) are passed over."""
+    Every file is taken, however late it arrives, unless it is older than the newest by
+    ``max_age``; the stream's checkpoint remembers the files of that time."""
     return _stream(spark, folder, pattern, FEED_ACTIONS, fmt, max_files, max_age)
 
 
@@ -98,7 +101,8 @@ def stream_messages(
     pattern: str = "*.parquet",
     fmt: str = "parquet",
     max_files: int | None = None,
-    max_age: str | None = None,
+    max_age: str = ANY_AGE,
 ) -> DataFrame:
-    """The message log as a stream of files matching ``pattern`` that land in ``folder``."""
+    """The message log as a stream of files matching ``pattern`` that land in ``folder``,
+    taken as by ``stream_feed``."""
     return _stream(spark, folder, pattern, MESSAGE_ACTIONS, fmt, max_files, max_age)

@@ -10,7 +10,7 @@ from builders import experiment_frame, feed_frame, message_frame, user_rows
 from feedpulse.operators.experiments import user_ctr
 from feedpulse.plans import jobs
 from feedpulse.session import fresh_subdir
-from feedpulse.sources.sinks import ensure_slices_table, outbox_rows, read_activity, read_outbox, write_outbox
+from feedpulse.sources.sinks import ensure_slices_table, outbox_rows, read_activity, read_outbox, read_slices, write_outbox
 
 DAY = "2024-04-20"
 
@@ -66,3 +66,23 @@ def test_activity_takes_rows_that_arrive_two_days_late(spark, folder):
         feed = feed_frame(spark, rows)
         jobs.app_report_job(feed, messages, run_date, f"{folder}/outbox", f"{folder}/charts", activity)
     assert {r.user_id for r in read_activity(spark, activity).collect()} == {1, 2}
+
+
+def test_a_rerun_that_fails_leaves_the_stored_rows(spark, folder):
+    feed, messages = feed_frame(spark, user_rows(1, 0, 1, 3, day=DAY)), message_frame(spark, [])
+    # Fails while the rows are computed, halfway through the run.
+    broken = feed.union(feed.withColumn("action", F.raise_error(F.lit("made up: a lost disk")).cast("string")))
+    days = (dt.date(2024, 4, 19), dt.date(2024, 4, 21))
+    stored = jobs.daily_slices_job(feed, messages, "2024-04-21", folder).collect()
+    with pytest.raises(Exception, match="made up"):
+        jobs.daily_slices_job(broken, messages, "2024-04-21", folder)
+    with pytest.raises(Exception, match="made up"):
+        jobs.backfill_slices(broken, messages, *days, folder, f"{folder}-progress")
+    assert sorted(read_slices(spark, folder).collect()) == sorted(stored)
+
+    texts = spark.createDataFrame([("made up: an alert",)], "text string")
+    outbox = f"{folder}-outbox"
+    write_outbox(outbox_rows(texts, "run", "alert"), outbox, "run")
+    with pytest.raises(Exception, match="made up"):
+        write_outbox(outbox_rows(texts.select(F.raise_error(F.col("text")).cast("string").alias("text")), "run", "alert"), outbox, "run")
+    assert [r.text for r in read_outbox(spark, outbox).collect()] == ["made up: an alert"]
