@@ -4,58 +4,76 @@ ids decode to their vocabulary strings joined by spaces.
 
 The corpus's most frequent words are encoded once and compiled into a lexicon
 with their ids, which every task maps into memory.  Words outside it are merged
-by the tokenizer.  Both ways give the tokenizer's own ids.
+by the tokenizer.  Both ways give the tokenizer's own ids.  Nothing else is kept
+from one slice of texts to the next, so a task's memory doesn't grow.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.llm.frequent import most_frequent
 from feedpulse.llm.lexicon import LONGEST, Lexicon, compile_words
-from feedpulse.llm.tokenizers import Memory, read_tokenizer, tokenizer
-from feedpulse.llm.words import slices
+from feedpulse.llm.tokenizers import read_tokenizer, tokenizer
+from feedpulse.llm.words import find_words, lists, slices
 
 #: Words in the lexicon at most, which bounds what is collected and sent out.
-LEXICON_WORDS = 50_000
+LEXICON_WORDS = 200_000
+#: Different words that a task counts before it hands the counts on.
+COUNTED = 1 << 19
+
+
+def _different_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words of some texts, which of them each text is made of, one after
+    another, and the number of words of each text."""
+    found = find_words(texts)
+    _, at, which = np.unique(found.hashes, return_index=True, return_inverse=True)
+    data = found.data.tobytes()
+    return [data[a:b].decode() for a, b in zip(found.starts[at].tolist(), found.ends[at].tolist())], which, found.counts
 
 
 def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` words, as cut at spaces, that occur most often in all texts."""
+    """The words that occur most often in all texts, ``most`` at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
         for piece in slices(batches, "text"):
-            seen = Counter(w for t in piece["text"].to_pylist() if t for w in t.split(" "))
-            # Also words met once here, which can be frequent over all slices.
-            often = {w: n for w, n in seen.items() if w and "\0" not in w and len(w) <= LONGEST // 4}
-            yield pa.record_batch([pa.array(often, pa.string()), pa.array(often.values(), pa.int64())], ["word", "n"])
+            words, which, _ = _different_words(piece["text"])
+            fits = [len(w.encode()) <= LONGEST and "\0" not in w for w in words]
+            new = pa.table({"word": pa.array(words, pa.string()), "n": np.bincount(which, minlength=len(words))}).filter(pa.array(fits, pa.bool_()))
+            seen = pa.concat_tables([seen, new]).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
+            if len(seen) > COUNTED:
+                yield from seen.to_batches()
+                seen = seen.slice(0, 0)
+        yield from seen.to_batches()
 
-    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    return most_frequent(counts, "n", most)[0].select("word").toArrow()["word"].to_pylist()
 
 
 @lru_cache(maxsize=1)
-def _names(definition: str) -> tuple[list[str], list[str]]:
+def _names(definition: str) -> tuple[pa.Array, pa.Array]:
     """Every id as text, and its vocabulary string."""
-    size = tokenizer(definition).get_vocab_size()
-    return [str(i) for i in range(size)], [tokenizer(definition).id_to_token(i) or "" for i in range(size)]
+    ids = range(tokenizer(definition).get_vocab_size())
+    return pa.array(map(str, ids), pa.string()), pa.array([tokenizer(definition).id_to_token(i) or "" for i in ids], pa.string())
 
 
-def encode_words(definition: str, words: list[str]) -> list[tuple[int, str, str]]:
-    """Number of ids, the ids, and what they decode to, for each word."""
-    numbers, strings = _names(definition)
-    found = []
-    for encoded in tokenizer(definition).encode_batch_fast(words, add_special_tokens=False):
-        ids = encoded.ids
-        found.append((len(ids), " ".join([numbers[i] for i in ids]), " ".join([strings[i] for i in ids])))
-    return found
+def encode_words(definition: str, words: list[str]) -> pa.RecordBatch:
+    """Number of ids (n), the ids, and what they decode to (decoded), for each word."""
+    found = [e.ids for e in tokenizer(definition).encode_batch_fast(words, add_special_tokens=False)]
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    ids = pa.array(np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()))
+    texts = [pc.binary_join(lists(names.take(ids), sizes), " ") for names in _names(definition)]
+    return pa.record_batch([pa.array(sizes), *texts], ["n", "ids", "decoded"])
 
 
 def encode_and_decode(
@@ -71,31 +89,27 @@ def encode_and_decode(
     definition = read_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     docs = documents.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"), F.col(text_col).alias("text"))
 
-    def merge(words: list[str]) -> list[tuple[int, str, str]]:
-        return encode_words(definition, words)
-
     words = sorted(frequent_words(docs), key=str.encode)
-    compiled, outputs = compile_words([w.encode() for w in words]), merge(words)
+    compiled = compile_words([w.encode() for w in words], encode_words(definition, words))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(compiled)
-
-        def find(words: list[str]) -> list[tuple[int, str, str]]:
-            numbers = lexicon.numbers(words).tolist()
-            unseen = iter(merge([w for w, n in zip(words, numbers) if n < 0]))
-            return [outputs[n] if n >= 0 else next(unseen) for n in numbers]
-
-        known = Memory(find)
         for piece in slices(batches, "text"):
-            texts = [t.split(" ") for t in pc.fill_null(piece["text"], "").to_pylist()]
-            known.learn({w for text in texts for w in text})
-            counts, ids, decoded = [], [], []
-            for text in texts:
-                parts = [part for part in map(known.__getitem__, text) if part[0]]
-                counts.append(sum(part[0] for part in parts))
-                ids.append(" ".join([part[1] for part in parts]))
-                decoded.append(" ".join([part[2] for part in parts]))
-            yield pa.record_batch([piece["id"], piece["row"], pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())], [id_col, "row", "n_tokens", "ids", "decoded"])
+            words, which, counts = _different_words(piece["text"])
+            numbers = lexicon.numbers(words)
+            unseen = np.flatnonzero(numbers < 0)
+            numbers[unseen] = len(lexicon.outputs) + np.arange(len(unseen))
+            outputs = [lexicon.outputs, encode_words(definition, [words[i] for i in unseen])]
+            n, ids, decoded = (pa.concat_arrays([batch[c] for batch in outputs]).take(pa.array(numbers)) for c in ("n", "ids", "decoded"))
+
+            # Words of which the tokenizer leaves nothing leave no gap either.
+            sizes = n.to_numpy()[which]
+            text = np.repeat(np.arange(len(counts)), counts)
+            used = pa.array(which[sizes > 0])
+            parts = np.bincount(text[sizes > 0], minlength=len(counts))
+            joined = [pc.binary_join(lists(column.take(used), parts), " ") for column in (ids, decoded)]
+            totals = np.bincount(text, sizes, len(counts)).astype(np.int64)
+            yield pa.record_batch([piece["id"], piece["row"], pa.array(totals), *joined], [id_col, "row", "n_tokens", "ids", "decoded"])
 
     id_type = documents.schema[id_col].dataType.simpleString()
     return docs.mapInArrow(code, f"`{id_col}` {id_type}, row long, n_tokens long, ids string, decoded string")

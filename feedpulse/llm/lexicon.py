@@ -2,7 +2,7 @@
 
 Words share their beginnings and their endings.  Each arc carries how many words
 come before it at its state, so that a walk through the automaton also gives the
-word's number in sorted order, under which its output is kept.
+word's number in sorted order, under which its output is kept in the same file.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ import io
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 
 #: Longest word in bytes.
 LONGEST = 40
 
 
-def compile_words(words: list[bytes]) -> bytes:
-    """The automaton of the sorted, distinct words: per arc, in order, its state
+def compile_words(words: list[bytes], outputs: pa.RecordBatch | None = None) -> bytes:
+    """The automaton of the sorted, distinct words, followed by their outputs, a row for
+    each.  The automaton has per arc, in order, its state
     and byte (as one number), its target and its count of earlier words; states
     that end a word have an arc for byte 0."""
     known: dict[tuple, int] = {}
@@ -55,6 +57,9 @@ def compile_words(words: list[bytes]) -> bytes:
             before += 1 if byte == 0 else sizes[target]
     out = io.BytesIO()
     np.save(out, np.array([(root, 0, 0), *rows], np.int64).T)
+    if outputs is not None:
+        with pa.ipc.new_stream(out, outputs.schema) as stream:
+            stream.write_batch(outputs)
     return out.getvalue()
 
 
@@ -67,6 +72,10 @@ class Lexicon:
         self._file.write(compiled)
         self._file.flush()
         table = np.load(self._file.name, mmap_mode="r")
+        mapped = pa.memory_map(self._file.name)
+        mapped.seek(table.offset + table.nbytes)
+        #: The words' outputs by number, read in place.
+        self.outputs = pa.ipc.open_stream(mapped).read_next_batch() if mapped.tell() < mapped.size() else None
         self._root = int(table[0, 0])
         self._arcs, self._targets, self._before = table[:, 1:]
 
