@@ -54,6 +54,11 @@ def _periods(date_col: str) -> Column:
     ).alias("p")
 
 
+def with_periods(rows: DataFrame, date_col: str, *cols: str) -> DataFrame:
+    """Every row once for its day, ISO week and month: (grain, period_start) and ``cols``."""
+    return rows.select(_periods(date_col), *cols).select("p.grain", "p.period_start", *cols)
+
+
 def audience_metrics(feed: DataFrame) -> DataFrame:
     """Exact distinct active users per day, ISO week and month.
 
@@ -217,7 +222,11 @@ def cohort_retention(
     """Day-N retention of daily cohorts by attributes of acquisition, for every
     day_n from 0 to ``last - cohort_date``."""
     first, last = as_date(first), as_date(last)
-    user_days = cohorts(feed, messages, first, last, attributes)
+    return retention_curves(cohorts(feed, messages, first, last, attributes), attributes, last)
+
+
+def retention_curves(user_days: DataFrame, attributes: tuple[str, ...], last: dt.date) -> DataFrame:
+    """Day-N retention from active user-days with their cohort, as ``cohorts`` gives them."""
     retained = user_days.groupBy(*attributes, "cohort_date", "day_n").agg(F.count(F.lit(1)).alias("retained_users"))
     # One row per cohort holding its day -> retained map: bounded by the days
     # of the window, so the user-day table is aggregated once and never joined
@@ -362,6 +371,11 @@ def growth_accounting(
         .select("user_id", week_start(event_date("time")).alias("week"))
         .distinct()
     )
+    return weekly_growth(weeks, first, last)
+
+
+def weekly_growth(weeks: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Growth accounting from the distinct active weeks (user_id, week) of all users."""
     w = Window.partitionBy("user_id").orderBy("week")
     marked = weeks.select(
         "user_id",
@@ -396,7 +410,7 @@ def growth_accounting(
     )
     w0 = first - dt.timedelta(days=first.weekday())
     w1 = last - dt.timedelta(days=last.weekday())
-    spark = feed.sparkSession
+    spark = weeks.sparkSession
     n = (w1 - w0).days // 7 + 1
     grid = spark.range(n).select(F.date_add(F.lit(w0), (F.col("id") * 7).cast("int")).alias("week"))
     return (

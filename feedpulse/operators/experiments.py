@@ -1,12 +1,10 @@
 """Experiments: group assignment, per-user CTR, Welch tests (plain and on
 linearized likes), synthetic A/A checks, split balance and daily group series.
 
-The experiment registry is a small dimension table.  Its date ranges are read
-on the driver — after checking how many there are — to become literal time
-ranges that reach the Parquet scan, and its arm-days are joined to the log as
-a broadcast of a checked size.  Everything per user stays on the
-executors; statistics come from partial aggregates (count, mean, variance) per
-experiment and arm.
+The scan reads from the earliest start to the latest end of all experiments.  Rows
+are summed per user and date, and these sums join the experiments they belong to.
+Statistics come from partial aggregates (count, mean, variance) per experiment and
+arm.
 """
 
 from __future__ import annotations
@@ -87,18 +85,24 @@ def arm_days(experiments: DataFrame) -> DataFrame:
     )
 
 
-def experiment_rows(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Feed rows inside an experiment's dates and arms, tagged with the
-    experiment and role; rows with NULL exp_group never match.
+def experiment_days(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Likes and views per user and date inside an experiment's dates and arms,
+    with the experiment and role; rows with NULL exp_group never match.
 
-    The scan reads from the earliest start to the latest end, and the rows join
-    the experiments' arm-days on ``(exp_group, date)``, whatever their number."""
+    The scan reads from the earliest start to the latest end.  Rows are summed per
+    user and date before they join the experiments' arm-days on ``(exp_group, date)``,
+    so that many experiments multiply user-days and not the log."""
     span = experiments.agg(F.min("start_date").alias("first"), F.max("end_date").alias("last")).first()
-    rows = feed.select("time", "user_id", "action", "exp_group")
-    rows = rows.where(F.lit(False) if span["first"] is None else dates_between("time", span["first"], span["last"]))
-    rows = rows.withColumn("date", event_date("time"))
-    return rows.join(arm_days(experiments), ["exp_group", "date"]).select(
-        "experiment_id", "exp_group", "role", "user_id", "date", "action"
+    rows = feed.where(F.lit(False) if span["first"] is None else dates_between("time", span["first"], span["last"]))
+    days = likes_and_views(rows, "exp_group", "user_id", event_date("time").alias("date"))
+    return days.join(arm_days(experiments), ["exp_group", "date"]).select(
+        "experiment_id", "exp_group", "role", "user_id", "date", "likes", "views"
+    )
+
+
+def likes_and_views(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        count_where(is_action("action", "like")).alias("likes"), count_where(is_action("action", "view")).alias("views")
     )
 
 
@@ -106,12 +110,9 @@ def user_ctr(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Per (experiment, arm, user): likes, views and CTR as a fraction; users
     without views are dropped."""
     return (
-        experiment_rows(feed, experiments)
+        experiment_days(feed, experiments)
         .groupBy("experiment_id", "exp_group", "role", "user_id")
-        .agg(
-            count_where(is_action("action", "like")).alias("likes"),
-            count_where(is_action("action", "view")).alias("views"),
-        )
+        .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
         .where(F.col("views") > 0)
         .withColumn("ctr", ratio("likes", "views"))
     )
@@ -285,13 +286,15 @@ def experiment_analysis(feed: DataFrame, experiments: DataFrame) -> DataFrame:
 def experiment_guardrails(feed: DataFrame, messages: DataFrame, experiments: DataFrame) -> DataFrame:
     """Welch tests of what an experiment should leave alone: its users' active days in
     the feed and the messages they send.  Two rows per experiment, also without users."""
-    days = experiment_rows(feed, experiments).select("experiment_id", "role", "user_id", "date").distinct()
+    days = experiment_days(feed, experiments)
     users = days.groupBy("experiment_id", "role", "user_id").agg(F.count("*").alias("active_days"))
     span = experiments.agg(F.min("start_date").alias("first"), F.max("end_date").alias("last")).first()
     sent = messages.where(F.lit(False) if span["first"] is None else dates_between("time", span["first"], span["last"]))
     sent = sent.groupBy("user_id", event_date("time").alias("date")).agg(F.count("*").alias("n"))
     dates = experiments.select("experiment_id", F.explode(F.sequence("start_date", "end_date")).alias("date"))
-    sent = sent.join(dates, "date").groupBy("experiment_id", "user_id").agg(F.sum("n").alias("messages_sent"))
+    members = users.select("experiment_id", "user_id").distinct()
+    sent = sent.join(members, "user_id").join(dates, ["experiment_id", "date"])
+    sent = sent.groupBy("experiment_id", "user_id").agg(F.sum("n").alias("messages_sent"))
     users = users.join(sent, ["experiment_id", "user_id"], "left").fillna(0, ["messages_sent"])
 
     metrics = ("active_days", "messages_sent")
@@ -335,7 +338,7 @@ def split_balance(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Sample-ratio check per experiment: active users per arm, the test
     share and a one-degree-of-freedom chi-square test of equal sizes."""
     counts = (
-        experiment_rows(feed, experiments)
+        experiment_days(feed, experiments)
         .select("experiment_id", "role", "user_id")
         .distinct()
         .groupBy("experiment_id")
@@ -363,13 +366,9 @@ def experiment_daily_ctr(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Users, views, likes and pooled CTR per experiment, date and arm; every
     date of the experiment appears, zeros when empty."""
     agg = (
-        experiment_rows(feed, experiments)
+        experiment_days(feed, experiments)
         .groupBy("experiment_id", "date", "role")
-        .agg(
-            F.countDistinct("user_id").alias("users"),
-            count_where(is_action("action", "view")).alias("views"),
-            count_where(is_action("action", "like")).alias("likes"),
-        )
+        .agg(F.count("*").alias("users"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
     )
     grid = arms(experiments).select(
         "experiment_id", "role", F.explode(F.sequence("start_date", "end_date")).alias("date")

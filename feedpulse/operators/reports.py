@@ -43,7 +43,8 @@ KPI_METRICS = APP_METRICS + FEED_METRICS + MESSENGER_METRICS
 DECIMAL_METRICS = ("ctr", "lpu", "mpu")
 
 
-def _window(run_date: str | dt.date, n: int) -> tuple[dt.date, dt.date]:
+def days_before(run_date: str | dt.date, n: int) -> tuple[dt.date, dt.date]:
+    """First and last of the ``n`` dates before the run date."""
     d = as_date(run_date)
     return d - dt.timedelta(days=n), d - dt.timedelta(days=1)
 
@@ -60,7 +61,7 @@ def feed_metrics_by(df: DataFrame, key: Column) -> DataFrame:
 def feed_kpis(feed: DataFrame, run_date: str | dt.date) -> DataFrame:
     """Exactly one row for D-1: dau, views, likes and CTR in percent, rounded
     half to even at two decimals; zeros and NULL CTR when the day is empty."""
-    first, last = _window(run_date, 1)
+    first, last = days_before(run_date, 1)
     agg = feed.where(dates_between("time", first, last)).agg(
         F.countDistinct("user_id").alias("dau"),
         count_where(is_action("action", "view")).alias("views"),
@@ -77,7 +78,7 @@ def feed_kpis(feed: DataFrame, run_date: str | dt.date) -> DataFrame:
 
 def feed_trend(feed: DataFrame, run_date: str | dt.date, days: int = TREND_DAYS) -> DataFrame:
     """The four feed report metrics per date of ``[D-7, D-1]`` with rows."""
-    first, last = _window(run_date, days)
+    first, last = days_before(run_date, days)
     return (
         feed_metrics_by(feed.where(dates_between("time", first, last)), event_date("time").alias("date"))
         .select(
@@ -128,13 +129,13 @@ def period_changes(feed: DataFrame, metrics: tuple[str, ...] = PERIOD_METRICS) -
 
 
 def feed_daily(feed: DataFrame, run_date: str | dt.date, days: int = DAILY_DAYS) -> DataFrame:
-    first, last = _window(run_date, days)
+    first, last = days_before(run_date, days)
     return feed_series(feed.where(dates_between("time", first, last)))
 
 
 def messenger_daily(messages: DataFrame, run_date: str | dt.date, days: int = DAILY_DAYS) -> DataFrame:
     """Distinct senders, messages and messages per sender per date."""
-    first, last = _window(run_date, days)
+    first, last = days_before(run_date, days)
     return (
         messages.where(dates_between("time", first, last))
         .groupBy(event_date("time").alias("date"))
@@ -154,7 +155,7 @@ def dau_by_os(
     """Distinct active users per date over both logs, in total and per
     platform.  Reduced to per-user platform flags first, so three distinct
     counts cost one shuffle of user-days instead of an Expand of raw rows."""
-    first, last = _window(run_date, days)
+    first, last = days_before(run_date, days)
     rows = active_rows(feed, messages, ["time", "user_id", "os"]).where(
         dates_between("time", first, last)
     )
@@ -177,7 +178,9 @@ def _first_use(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _count_new(first_use: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+def count_new(first_use: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """New users per date and source from each user's first use (first_date, and whether
+    it came from ads or by itself)."""
     per_user = (
         first_use.where(F.col("first_date").between(F.lit(first), F.lit(last)))
         .groupBy(F.col("first_date").alias("date"), "user_id")
@@ -207,8 +210,8 @@ def new_users(
     over both logs, at most once per user.  Raw rows are first reduced to one
     row per user (and log), never windowed.
     """
-    lo, hi = _window(run_date, lookback)
-    first, last = _window(run_date, days)
+    lo, hi = days_before(run_date, lookback)
+    first, last = days_before(run_date, days)
     cols = ["time", "user_id", "source"]
     f = feed.select(*cols).where(dates_between("time", lo, hi))
     m = messages.select(*cols).where(dates_between("time", lo, hi))
@@ -220,7 +223,7 @@ def new_users(
         first_use = _first_use(f.unionByName(m), ["user_id"])
     else:
         raise ValueError(f"scope must be 'service' or 'app', not {scope!r}")
-    return _count_new(first_use, first, last)
+    return count_new(first_use, first, last)
 
 
 def user_activity(
@@ -274,8 +277,8 @@ class DailySeries:
         """The series from user-day activity holding at least ``[D-90, D-1]``."""
         s = cls.__new__(cls)
         s.run_date = as_date(run_date)
-        first, last = _window(run_date, DAILY_DAYS)
-        lo, hi = _window(run_date, LOOKBACK_DAYS)
+        first, last = days_before(run_date, DAILY_DAYS)
+        lo, hi = days_before(run_date, LOOKBACK_DAYS)
         recent = activity.where(F.col("event_date").between(F.lit(first), F.lit(last)))
         feed = recent.where(F.col("service") == "feed").groupBy(F.col("event_date").alias("date")).agg(
             F.count(F.lit(1)).alias("users"),
@@ -317,7 +320,7 @@ class DailySeries:
                 F.bool_or("organic").alias("organic"),
             )
         )
-        s.new = _count_new(first_use, first, last)
+        s.new = count_new(first_use, first, last)
         return s
 
     def cache(self) -> "DailySeries":

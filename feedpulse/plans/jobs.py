@@ -160,14 +160,16 @@ def app_report_job(
 
     With ``activity``, the path of the user-day activity table kept by
     ``activity_job``, the run first stores the user-days of D-1 and of the days
-    before it that late rows may still reach, and builds the series from the table's last 90 days instead of rescanning 90 days
-    of raw logs."""
+    before it that late rows may still reach, and builds the series from the
+    table's last 90 days instead of rescanning 90 days of raw logs.  A table that
+    lacks one of them raises an error that names it; ``activity_job`` fills it."""
     run_id = app_report_run_id(run_date)
     if activity is None:
         series = reports.DailySeries(feed, messages, run_date)
     else:
         activity_job(feed, messages, run_date, activity, days=LATE_DAYS + 1)
-        series = reports.DailySeries.from_activity(read_activity(feed.sparkSession, activity), run_date)
+        needed = reports.days_before(run_date, reports.LOOKBACK_DAYS)
+        series = reports.DailySeries.from_activity(read_activity(feed.sparkSession, activity, *needed), run_date)
     for name in ("feed", "messenger", "dau", "new"):
         setattr(series, name, _settled(getattr(series, name)))
     changes = _settled(reports.kpi_changes_from(series))
@@ -186,7 +188,8 @@ def activity_job(
     longer ``days``."""
     last = as_date(run_date) - dt.timedelta(days=1)
     first = last - dt.timedelta(days=days - 1)
-    write_activity(reports.user_activity(feed, messages, first, last), table)
+    dates = [first + dt.timedelta(days=i) for i in range(days)]
+    write_activity(reports.user_activity(feed, messages, first, last), table, dates)
 
 
 def alert_job(

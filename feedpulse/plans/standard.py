@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import alerts as alert_ops
 from feedpulse.operators import audience as aud
-from feedpulse.operators import engagement, etl
+from feedpulse.operators import causes, engagement, etl, experiment_monitor
 from feedpulse.operators import experiments as exp_ops
-from feedpulse.operators import reports
+from feedpulse.operators import history, lifetimes, reports, summaries
 from feedpulse.plans import jobs
 from feedpulse.session import fresh_subdir
 from feedpulse.sources import scans
 from feedpulse.sources.event_store import read_events, take_files
-from feedpulse.sources.sinks import read_slices
+from feedpulse.sources.sinks import overwrite_partitions, read_slices
 from feedpulse.streaming import alerts as stream_alert_ops
 from feedpulse.streaming import bins as stream_bins
 from feedpulse.streaming import reports as stream_reports
+from feedpulse.streaming import silence
 from feedpulse.streaming import slices as stream_slices
 
 UTC = dt.timezone.utc
@@ -155,6 +156,15 @@ def stream_daily_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_slices(spark, f"{base}/table")
 
 
+def activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's active dates per service, read back after adding date by date."""
+    store = fresh_subdir(spark, "history")
+    feed, messages = _logs(spark, data_dir)
+    for n in range((WINDOW[1] - WINDOW[0]).days + 1):
+        history.add_date(feed, messages, WINDOW[0] + dt.timedelta(days=n), store)
+    return history.active_dates(spark, store, *WINDOW)
+
+
 # Reports ------------------------------------------------------------------------
 
 
@@ -266,6 +276,11 @@ def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.alert_replay(*_logs(spark, data_dir), REPLAY_FIRST, REPLAY_LAST)
 
 
+def seasonal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter hours unlike the same quarter hour of earlier weeks."""
+    return alert_ops.seasonal_alerts(*_logs(spark, data_dir), *WINDOW)
+
+
 def metric_time_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.metric_time_bins(_feed(spark, data_dir))
 
@@ -307,6 +322,16 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources and platforms that fell silent for 75 minutes."""
+    base = fresh_subdir(spark, "stream-silence")
+    feed = scans.stream_feed(spark, data_dir, "feed_actions.parquet")
+    messages = scans.stream_messages(spark, data_dir, "message_actions.parquet")
+    q = silence.start_silence_stream(feed, messages, RUN_TS, base, f"{base}/outbox", f"{base}/checkpoint")
+    q.awaitTermination()
+    return silence.read_silences(spark, base)
+
+
 def stream_intraday_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_subdir(spark, "stream-intraday")
     feed = scans.stream_feed(spark, data_dir, "feed_actions.parquet")
@@ -364,10 +389,43 @@ def leave_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.leave_scores(*_logs(spark, data_dir), LEAVE_DATE)
 
 
+def stay_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users who haven't left yet, by source and days since their first."""
+    return lifetimes.stay_curves(*_logs(spark, data_dir), *WINDOW)
+
+
+def activation_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-week behaviour that tells who is still active a month later."""
+    profiles = scans.scan_profiles(spark, table_path(data_dir, "user_profiles"))
+    return lifetimes.activation_signals(*_logs(spark, data_dir), profiles, *WINDOW)
+
+
 def audience_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.audience_drop(_feed(spark, data_dir), DROP_DAY)
 
 
+def audience_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of attributes scored by how far they fell behind the rest."""
+    return causes.audience_drop_causes(_feed(spark, data_dir), DROP_DAY)
+
+
+def _stored_by_date(rows: DataFrame, label: str) -> DataFrame:
+    path = fresh_subdir(rows.sparkSession, label)
+    overwrite_partitions(rows, path, "event_date")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that two weeks share or reach together, per segment, from daily summaries."""
+    daily = summaries.audience_summaries(*_logs(spark, data_dir), *WINDOW)
+    return summaries.audience_overlap(_stored_by_date(daily, "audience"))
+
+
+def activity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events a day of typical and busy users per period, from daily summaries."""
+    return summaries.activity_percentiles(_stored_by_date(summaries.activity_summaries(*_logs(spark, data_dir)), "activity"))
+
+
 def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.growth_accounting(*_logs(spark, data_dir), *WINDOW)
 
@@ -400,6 +458,16 @@ def linearized_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp_ops.linearized_ab_test(_feed(spark, data_dir), _one(spark, data_dir, AB_EXPERIMENT))
 
 
+def adjusted_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linearized test of every experiment, less what earlier behaviour explains."""
+    return experiment_monitor.adjusted_ab_test(_feed(spark, data_dir), _experiments(spark, data_dir))
+
+
+def sequential_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every experiment's CTR difference by date, valid at every look."""
+    return experiment_monitor.sequential_ab_test(_feed(spark, data_dir), _experiments(spark, data_dir))
+
+
 def aa_test(spark: SparkSession, data_dir: str) -> DataFrame:
     users = exp_ops.user_ctr(_feed(spark, data_dir), _one(spark, data_dir, AA_EXPERIMENT))
     return exp_ops.aa_test(users)

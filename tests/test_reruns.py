@@ -61,6 +61,7 @@ def test_thousands_of_experiments_take_one_plan(spark):
 
 def test_activity_takes_rows_that_arrive_two_days_late(spark, folder):
     messages, activity = message_frame(spark, []), f"{folder}/activity"
+    jobs.activity_job(feed_frame(spark, []), messages, "2024-04-20", activity, days=90)
     on_time, late = user_rows(1, 0, 0, 1, day=DAY), user_rows(2, 0, 0, 1, day=DAY)
     for rows, run_date in ((on_time, "2024-04-21"), (on_time + late, "2024-04-23")):
         feed = feed_frame(spark, rows)
