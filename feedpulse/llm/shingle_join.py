@@ -289,7 +289,8 @@ def similar_groups(
         near = _near_typical(still_apart, percent, one_each)
         links = _verified(worth_comparing(near), docs, shingle_words, percent)
         joined = connected_components(joined.toDF("a", "b").union(links)).checkpoint()
-        still_apart = _apart(entries, joined).checkpoint()
+        # Components only grow, so a list that lies within one stays settled.
+        still_apart = _apart(still_apart, joined).checkpoint()
     still_apart = still_apart.select("list", "node", "n", "component").join(nodes.select("node", "parity"), "node")
     apart = still_apart.alias("x").join(still_apart.alias("y"), "list")
     different = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
