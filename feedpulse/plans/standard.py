@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import alerts as alert_ops
 from feedpulse.operators import audience as aud
+from feedpulse.operators import communities as community_split
 from feedpulse.operators import causes, engagement, etl, experiment_monitor
 from feedpulse.operators import experiments as exp_ops
 from feedpulse.operators import history, lifetimes, reports, summaries
@@ -442,6 +443,12 @@ def assign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp_ops.assign_groups(profiles)
 
 
+def community_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A split that keeps users who write to each other in one group."""
+    profiles = scans.scan_profiles(spark, table_path(data_dir, "user_profiles"))
+    return community_split.community_groups(_messages(spark, data_dir), profiles)
+
+
 def _one(spark: SparkSession, data_dir: str, experiment_id: int) -> DataFrame:
     return exp_ops.one_experiment(_experiments(spark, data_dir), experiment_id)
 
