@@ -29,7 +29,9 @@ from feedpulse.llm.words import find_words, lists, slices
 #: Words in the lexicon at most, which bounds what is collected and sent out.
 LEXICON_WORDS = 200_000
 #: Different words that a task counts before it hands the counts on.
-COUNTED = 1 << 19
+COUNTED = 1 << 17
+#: Bytes of text worked through at a time.
+SLICE_BYTES = 1 << 18
 
 
 def _different_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -46,7 +48,7 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", SLICE_BYTES):
             words, which, _ = _different_words(piece["text"])
             fits = [len(w.encode()) <= LONGEST and "\0" not in w for w in words]
             new = pa.table({"word": pa.array(words, pa.string()), "n": np.bincount(which, minlength=len(words))}).filter(pa.array(fits, pa.bool_()))
@@ -94,7 +96,7 @@ def encode_and_decode(
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(compiled)
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", SLICE_BYTES):
             words, which, counts = _different_words(piece["text"])
             numbers = lexicon.numbers(words)
             unseen = np.flatnonzero(numbers < 0)

@@ -125,11 +125,11 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut into pieces holding about SLICE_BYTES of text."""
+def slices(batches: Iterator[pa.RecordBatch], text_col: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into pieces holding about ``size`` bytes of text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False)
-        piece = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
+        piece = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(sizes)]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
