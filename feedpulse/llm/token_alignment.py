@@ -36,7 +36,7 @@ from feedpulse.llm.words import BYTE_VALUES, lists, ranges, slices, span_hashes,
 #: Pairs of ids sent to all tasks; counts of rarer ones are joined.
 SENT_PAIRS = 1_000_000
 #: Pieces that a task remembers, and their bytes, before it starts afresh.
-REMEMBERED, REMEMBERED_BYTES = 1_000_000, 1 << 26
+REMEMBERED, REMEMBERED_BYTES = 600_000, 1 << 26
 #: Pairs that a task counts before it hands the counts on.
 COUNTED = 1 << 20
 _PAIR = 1 << 32
