@@ -111,8 +111,8 @@ def _parities(keys: np.ndarray, first: np.ndarray) -> pa.Array:
 
 def _sets(docs: DataFrame, classes: np.ndarray, size: int, percent: int) -> DataFrame:
     """Per document its number of distinct shingles, a 128-bit fingerprint of the
-    set, its parity bits, and the start of the set: as many of its rarest shingles
-    as any set alike must meet twice."""
+    set, its parity bits, the start of the set: as many of its rarest shingles as any
+    set alike must meet twice, and how typical it is: the mean class of its start."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
@@ -125,11 +125,14 @@ def _sets(docs: DataFrame, classes: np.ndarray, size: int, percent: int) -> Data
                 total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(keys * np.uint64(salt)), dtype=np.uint64)))
                 prints.append(signed(mix(total[first[1:]] - total[first[:-1]] + n.astype(np.uint64))))
             head = np.minimum(n, n - _least(n, percent) + 2)
-            start = lists(signed(keys)[ranges(first[:-1], head)], head)
-            columns = [piece["row"], piece["id"], pa.array(n), *map(pa.array, prints), _parities(keys, first), start]
-            yield pa.record_batch(columns, ["row", "id", "n", "print1", "print2", "parity", "start"])
+            starts = keys[ranges(first[:-1], head)]
+            common = np.bincount(np.repeat(np.arange(len(n)), head), starts >> np.uint64(56), len(n))
+            typical = pa.array(common / np.maximum(head, 1))
+            columns = [piece["row"], piece["id"], pa.array(n), *map(pa.array, prints), _parities(keys, first), lists(signed(starts), head), typical]
+            yield pa.record_batch(columns, ["row", "id", "n", "print1", "print2", "parity", "start", "typical"])
 
-    return docs.mapInArrow(build, "row long, id long, n long, print1 long, print2 long, parity array<long>, start array<long>")
+    schema = "row long, id long, n long, print1 long, print2 long, parity array<long>, start array<long>, typical double"
+    return docs.mapInArrow(build, schema)
 
 
 def _light_limit(nodes: DataFrame, mean: float, percent: int) -> int:
@@ -159,8 +162,7 @@ def _filed(nodes: DataFrame, limit: int, percent: int) -> DataFrame:
     """The lists that each set is filed in: those of pairs of its start up to the
     light limit, those of single shingles where it may meet a heavy set."""
     start = F.col("start")
-    typical = F.aggregate(start, F.lit(0), lambda total, key: total + F.shiftright(key, 56).cast("int")) / F.size(start)
-    firsts = nodes.select("node", "n", typical.alias("typical"), "start", F.posexplode("start").alias("at", "key"))
+    firsts = nodes.select("node", "n", "typical", "start", F.posexplode("start").alias("at", "key"))
     none = F.array().cast("array<long>")
     later = F.when(F.col("n") <= limit, F.slice(start, F.col("at") + 2, F.size(start))).otherwise(none)
     # The smallest heavy set has one shingle more than the limit.
@@ -269,7 +271,7 @@ def similar_groups(
     same_set = ["print1", "print2", "n"]
     copies = sets.where("n > 0").groupBy(*same_set).agg(F.min("row").alias("node")).checkpoint()
     # Sets so small that one shingle more is too many meet as copies only.
-    starts = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select(F.col("row").alias("node"), "n", "parity", "start")
+    starts = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select(F.col("row").alias("node"), "n", "parity", "start", "typical")
     nodes = with_keys(starts, copies.select("node"), "node")
     limit = _light_limit(starts, mean, percent)
     entries = _filed(nodes, limit, percent)

@@ -67,7 +67,7 @@ def test_nested_sets_share_a_list_at_every_light_limit(spark, percent):
         if light * 100 >= (light + 1) * percent:  # smaller sets meet as copies only
             asked.append(limit)
             rows += [(2 * limit, heavy, start(heavy)), (2 * limit + 1, light, start(light, heavy - light))]
-    table = spark.createDataFrame(rows, "node long, n long, start array<long>")
+    table = spark.createDataFrame(rows, "node long, n long, start array<long>").withColumn("typical", F.lit(0.0))
     lists = _filed(table, F.shiftright("node", 1), percent).groupBy(F.shiftright("node", 1).alias("limit"), "list")
     shared = lists.agg(F.countDistinct("node").alias("sets")).where("sets > 1").select("limit").distinct().collect()
     assert sorted(r.limit for r in shared) == asked
