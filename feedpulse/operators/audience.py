@@ -9,6 +9,7 @@ bounded by the calendar, however active the user is.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,26 +75,14 @@ def audience_metrics(feed: DataFrame) -> DataFrame:
 
 
 def approx_audience(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct active users per day, ISO week and month estimated with
-    HyperLogLog++ sketches, merged map-side: one shuffle of fixed-size
-    sketches per period instead of one of distinct user ids.  The set of
-    periods is exact."""
-    return (
-        feed.select(_periods_from_time(), "user_id")
-        .groupBy(F.col("p.grain").alias("grain"), F.col("p.period_start").alias("period_start"))
-        .agg(F.approx_count_distinct("user_id", rsd).alias("users"))
-    )
-
-
-def _periods_from_time() -> Column:
-    d = event_date("time")
-    return F.explode(
-        F.array(
-            F.struct(F.lit("day").alias("grain"), d.alias("period_start")),
-            F.struct(F.lit("week").alias("grain"), week_start(d).alias("period_start")),
-            F.struct(F.lit("month").alias("grain"), month_start(d).alias("period_start")),
-        )
-    ).alias("p")
+    """Distinct active users per day, ISO week and month, estimated with a
+    relative standard deviation of at most ``rsd``.  Every raw row goes into one
+    HyperLogLog sketch, that of its day; weeks and months are unions of daily
+    sketches.  The set of periods is exact."""
+    size = math.ceil(2 * math.log2(1.04 / rsd))  # 2**size registers
+    days = feed.groupBy(event_date("time").alias("date")).agg(F.hll_sketch_agg("user_id", size).alias("users"))
+    periods = with_periods(days, "date", "users").groupBy("grain", "period_start")
+    return periods.agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))
 
 
 def key_events(feed: DataFrame) -> DataFrame:
