@@ -78,6 +78,19 @@ def encode_words(definition: str, words: list[str]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(sizes), *texts], ["n", "ids", "decoded"])
 
 
+#: A text whose words other tokenizers don't treat by themselves.
+_SAMPLE = "It's  12345 words,\n\n and unbelievably more "
+
+
+def _check_words(definition: str) -> None:
+    """Raises an error for a tokenizer that doesn't treat every word by itself."""
+    made = tokenizer(definition)
+    whole = made.encode(_SAMPLE, add_special_tokens=False)
+    apart = [i for word in _SAMPLE.split() for i in made.encode(word, add_special_tokens=False).ids]
+    if whole.ids != apart or made.decode(whole.ids, skip_special_tokens=False) != " ".join(whole.tokens):
+        raise ValueError("this tokenizer doesn't treat every word by itself")
+
+
 def encode_and_decode(
     documents: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -87,8 +100,10 @@ def encode_and_decode(
 
     No special tokens are added; their strings inside a text become these tokens.
     Null and empty texts give no ids and an empty text.  The file defaults to
-    word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
+    word_bpe_49k.json in the folder that TOKENIZER_DIR names; one that doesn't treat
+    every word by itself is an error."""
     definition = read_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    _check_words(definition)
     docs = documents.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"), F.col(text_col).alias("text"))
 
     words = sorted(frequent_words(docs), key=str.encode)

@@ -24,6 +24,18 @@ from feedpulse.llm.words import slices
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: A text that other ways of cutting cut elsewhere.
+_SAMPLE = "It's 12345 words,  and\n\n more: I'LL see\t(été) "
+
+
+def _check_cuts(definition: str) -> None:
+    """Raises an error for a tokenizer that doesn't cut texts as ``PRE_TOKENS`` does."""
+    made = tokenizer(definition)
+    cuts = made.pre_tokenizer.pre_tokenize_str(_SAMPLE) if made.pre_tokenizer else []
+    if made.normalizer or [_SAMPLE[a:b] for _, (a, b) in cuts] != regex.findall(PRE_TOKENS, _SAMPLE):
+        raise ValueError("this tokenizer cuts texts in a way that counting doesn't know")
+
+
 def whole_tokens(definition: str) -> frozenset[str]:
     """The vocabulary strings that are one token when encoded alone."""
     made = tokenizer(definition)
@@ -40,8 +52,9 @@ def count_tokens(
     and the tokens that the tokenizer makes of it, without added special tokens.
     Strings of special tokens inside a text count as these tokens.  Null and empty
     texts have no tokens.  The file defaults to byte_bpe_50k.json in the folder
-    that TOKENIZER_DIR names."""
+    that TOKENIZER_DIR names; one that cuts texts in another way is an error."""
     definition = read_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    _check_cuts(definition)
     single = whole_tokens(definition)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,12 @@ def test_encoding_and_decoding_equal_the_library(documents, prose):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+@pytest.mark.parametrize("operator, other", [(count_tokens, "word_bpe_49k.json"), (encode_and_decode, "byte_bpe_50k.json")])
+def test_tokenizers_of_another_kind_are_refused(documents, operator, other):
+    with pytest.raises(ValueError, match="this tokenizer"):
+        operator(documents(["a b"]), os.path.join(os.environ["TOKENIZER_DIR"], other))
+
+
 def test_words_met_once_in_each_of_many_slices_are_frequent(spark):
     rows = spark.sparkContext.parallelize([(f"everywhere only{i}",) for i in range(6)], 6)
     assert frequent_words(spark.createDataFrame(rows, "text string"), most=1) == ["everywhere"]
