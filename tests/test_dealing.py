@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from builders import feed_frame, user_rows
+from builders import feed_frame, message_frame, user_rows
 from feedpulse.functions.dealing import deal_rows
 from feedpulse.operators import alerts
 
@@ -18,3 +18,11 @@ def test_bins_count_users_only_after_dealing_out(spark):
     # A plan lists the last step first.
     later, dealt, earlier = bins._jdf.queryExecution().executedPlan().toString().partition("REPARTITION_BY_NUM")
     assert dealt and "HashAggregate" in later and "HashAggregate" not in earlier
+
+
+def test_seasonal_alerts_count_messages_the_same_way(spark):
+    messages = message_frame(spark, [("2024-04-20 10:00:00", 1, 2, 0, 30, "iOS", "ads")])
+    bins = alerts.bin_counts(messages, "messenger", dt.datetime(2024, 4, 20), alerts.WIDTH)
+    _, dealt, earlier = bins._jdf.queryExecution().executedPlan().toString().partition("REPARTITION_BY_NUM")
+    assert dealt and "HashAggregate" not in earlier
+    assert [(r.split, r.users, r.messages) for r in bins.orderBy("split").collect()] == [("os", 1, 1), ("source", 1, 1)]
