@@ -162,15 +162,15 @@ def _filed(nodes: DataFrame, limit: int, percent: int) -> DataFrame:
     """The lists that each set is filed in: those of pairs of its start up to the
     light limit, those of single shingles where it may meet a heavy set."""
     start = F.col("start")
-    firsts = nodes.select("node", "n", "typical", "start", F.posexplode("start").alias("at", "key"))
+    firsts = nodes.select("node", "n", "start", F.posexplode("start").alias("at", "key"))
     none = F.array().cast("array<long>")
     later = F.when(F.col("n") <= limit, F.slice(start, F.col("at") + 2, F.size(start))).otherwise(none)
     # The smallest heavy set has one shingle more than the limit.
     alone = (F.col("n") >= _least(F.lit(limit + 1), percent)) & (F.col("at") < F.size(start) - 1)
     partners = F.concat(later, F.when(alone, F.array(F.lit(None).cast("long"))).otherwise(none))
-    filed = firsts.select("node", "n", "typical", "key", F.explode(partners).alias("partner"))
+    filed = firsts.select("node", "key", F.explode(partners).alias("partner"))
     key = F.when(F.col("partner").isNull(), F.col("key")).otherwise(F.xxhash64("key", "partner"))
-    return filed.select("node", "n", "typical", key.alias("list"))
+    return filed.select("node", key.alias("list"))
 
 
 def _alike_in_size(a: str, b: str, percent: int) -> Column:
@@ -220,7 +220,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
 
 def _apart(entries: DataFrame, joined: DataFrame) -> DataFrame:
     """The entries of lists whose members are not all in one component yet."""
-    entries = entries.drop("component").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    entries = with_numbers(entries, joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = Window.partitionBy("list")
     entries = entries.withColumn("low", F.min("component").over(members)).withColumn("high", F.max("component").over(members))
     return entries.where("low < high").drop("low", "high")
@@ -266,34 +266,40 @@ def similar_groups(
     row = F.xxhash64(F.col(id_col), F.col(text_col)).alias("row")
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), row)
     classes, mean = _shingle_classes(docs, shingle_words)
-    sets = _sets(docs, classes, shingle_words, percent).checkpoint()
+    # Rows may repeat, their places don't.
+    sets = _sets(docs, classes, shingle_words, percent).withColumn("place", F.monotonically_increasing_id()).checkpoint()
 
     same_set = ["print1", "print2", "n"]
-    copies = sets.where("n > 0").groupBy(*same_set).agg(F.min("row").alias("node")).checkpoint()
+    copies = sets.where("n > 0").groupBy(*same_set).agg(F.min("row").alias("node"), F.min_by("place", "row").alias("place")).checkpoint()
     # Sets so small that one shingle more is too many meet as copies only.
-    starts = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select(F.col("row").alias("node"), "n", "parity", "start", "typical")
-    nodes = with_keys(starts, copies.select("node"), "node")
+    starts = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select(F.col("row").alias("node"), "place", "n", "parity", "start", "typical")
+    nodes = with_keys(starts, copies.select("place"), "place")
     limit = _light_limit(starts, mean, percent)
-    entries = _filed(nodes, limit, percent)
-    entries = entries.withColumn("members", F.count("*").over(Window.partitionBy("list")))
-    entries = entries.where("members > 1").select("list", "node", "n", "typical", F.col("node").alias("component")).checkpoint()
-    nodes = with_keys(starts, entries.select("node"), "node").dropDuplicates(["node"]).checkpoint()
+    # Most lists have one member, so what else is known of a set follows afterwards.
+    entries = _filed(nodes, limit, percent).withColumn("members", F.count("*").over(Window.partitionBy("list"))).where("members > 1")
+    entries = with_numbers(entries, nodes.select("node", "n", "typical"), "node").checkpoint()
+    filed = with_keys(copies.select("node", "place"), entries.select("node"), "node")
+    nodes = with_keys(starts, filed.select("place"), "place").drop("place").checkpoint()
 
     def worth_comparing(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        # Parity bits are short and rule most pairs out; only the others need the starts.
+        bits = nodes.select("node", "n", "parity")
+        pairs = pairs.join(bits.alias("x"), F.col("a") == F.col("x.node")).join(bits.alias("y"), F.col("b") == F.col("y.node"))
+        pairs = pairs.where(_parities_allow("x", "y", percent)).select("a", "b").checkpoint()
+        starts = with_keys(nodes.select("node", "n", "start"), pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
         for end in ("a", "b"):
-            pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("start").alias(f"start_{end}")), end)
+            pairs = pairs.join(starts.toDF(end, f"n_{end}", f"start_{end}"), end)
         return pairs.where(_can_be_alike(percent)).select("a", "b")
 
     joined = docs.sparkSession.createDataFrame([], "node long, component long")
-    still_apart = entries
     for one_each in (True, False):
-        near = _near_typical(still_apart, percent, one_each)
+        near = _near_typical(_apart(entries, joined), percent, one_each)
         links = _verified(worth_comparing(near), docs, shingle_words, percent)
         joined = connected_components(joined.toDF("a", "b").union(links)).checkpoint()
-        # Components only grow, so a list that lies within one stays settled.
-        still_apart = _apart(still_apart, joined).checkpoint()
-    still_apart = still_apart.select("list", "node", "n", "component").join(nodes.select("node", "parity"), "node")
+    # Of lists of two or three members, every pair has been compared by now.
+    still_apart = _apart(entries.where("members > 3"), joined).select("list", "node", "n", "component")
+    still_apart = still_apart.join(nodes.select("node", "parity"), "node").checkpoint()
     apart = still_apart.alias("x").join(still_apart.alias("y"), "list")
     different = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
     apart = apart.where(different & _alike_in_size("x.n", "y.n", percent) & _parities_allow("x", "y", percent))

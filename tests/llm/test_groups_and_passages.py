@@ -73,6 +73,11 @@ def test_nested_sets_share_a_list_at_every_light_limit(spark, percent):
     assert sorted(r.limit for r in shared) == asked
 
 
+def test_lists_carry_nothing_but_the_set(spark):
+    table = spark.createDataFrame([(1, 9, 0.5, [3, 4, 5])], "node long, n long, typical double, start array<long>")
+    assert sorted(_filed(table, 10, 80).columns) == ["list", "node"]
+
+
 def test_similar_groups_of_an_empty_table(documents):
     assert similar_groups(documents([], odd=False)).count() == 0
 
