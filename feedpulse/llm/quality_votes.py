@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.words import BYTE_VALUES, Words, find_words, slices, span_hashes
+from feedpulse.llm.words import BYTE_VALUES, SMALL_SLICE_BYTES, Words, find_words, slices, span_hashes
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct", "n_upper", "n_lower", "n_shouts"]
@@ -150,7 +150,7 @@ def judge_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     docs = documents.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"), F.col(text_col).alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", SMALL_SLICE_BYTES):
             found = _measure(piece["text"])
             columns = [piece["id"], piece["row"], *(pa.array(found[m], pa.int64()) for m in MEASURES)]
             yield pa.record_batch(columns, ["id", "row", *MEASURES])

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from feedpulse.llm.array_sums import array_sum
 from feedpulse.llm.components import connected_components
 from feedpulse.llm.keys import with_keys, with_numbers
-from feedpulse.llm.words import find_words, lists, mix, powers, ranges, signed, slices
+from feedpulse.llm.words import SMALL_SLICE_BYTES, find_words, lists, mix, powers, ranges, signed, slices
 
 #: Buckets in which the occurrences of shingles are counted, to order them.
 COUNT_BITS = 20
@@ -78,9 +78,9 @@ def _shingle_classes(docs: DataFrame, size: int) -> tuple[np.ndarray, float]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(1 << COUNT_BITS, np.int64)
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", SMALL_SLICE_BYTES):
             hashes, _ = shingles(piece["text"], size)
-            total += np.bincount(hashes >> np.uint64(64 - COUNT_BITS), minlength=len(total))
+            np.add.at(total, (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
         return total.reshape(COUNT_PARTS, -1)
 
     total = array_sum(docs.select("text"), count, (COUNT_PARTS, (1 << COUNT_BITS) // COUNT_PARTS)).reshape(-1)
@@ -115,7 +115,7 @@ def _sets(docs: DataFrame, classes: np.ndarray, size: int, percent: int) -> Data
     set alike must meet twice, and how typical it is: the mean class of its start."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", SMALL_SLICE_BYTES):
             keys, counts = shingles(piece["text"], size)
             rank = classes[keys >> np.uint64(64 - COUNT_BITS)].astype(np.uint64) << np.uint64(56)
             keys, n = distinct(rank | (mix(keys) >> np.uint64(8)), counts)
@@ -204,7 +204,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         both = both.join(texts.select(F.col("row").alias(end), F.col("text").alias(f"text_{end}")), end)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text_a"):
+        for piece in slices(batches, "text_a", SMALL_SLICE_BYTES):
             sets = [distinct(*shingles(piece[f"text_{end}"], size)) for end in ("a", "b")]
             keys = np.concatenate([keys for keys, _ in sets])
             owner = np.concatenate([np.repeat(np.arange(len(n)), n) for _, n in sets])

@@ -21,6 +21,9 @@ import pyarrow.compute as pc
 #: Texts are worked through in slices of about so many bytes (or one text, if
 #: it is longer), which bounds the memory of a task.
 SLICE_BYTES = 1 << 20
+#: The same for work that needs many numbers per word: its arrays then stay within a
+#: few megabytes, which a worker keeps once it has had them.
+SMALL_SLICE_BYTES = 1 << 17
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True

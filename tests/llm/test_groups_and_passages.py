@@ -3,9 +3,11 @@ comparing everything with everything."""
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from corpus_pipeline import one_of_each_group
 from feedpulse.llm.components import connected_components
 from feedpulse.llm.neighbour_graph import _recall, _starts_needed, near_vectors
 from feedpulse.llm.repeated_passages import COVERS, without_repeats
-from feedpulse.llm.shingle_join import LARGEST_LIGHT, _filed, _least, similar_groups
+from feedpulse.llm.shingle_join import LARGEST_LIGHT, _filed, _least, distinct, shingles, similar_groups
+from feedpulse.llm.words import SMALL_SLICE_BYTES, slices
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -78,6 +81,16 @@ def test_lists_carry_nothing_but_the_set(spark):
     assert sorted(_filed(table, 10, 80).columns) == ["list", "node"]
 
 
+def test_shingles_of_many_texts_take_little_memory(prose):
+    batch = pa.record_batch({"text": [prose(500) for _ in range(1000)]})
+    tracemalloc.start()
+    for piece in slices([batch], "text", SMALL_SLICE_BYTES):
+        distinct(*shingles(piece["text"], 5))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 20e6
+
+
 def test_similar_groups_of_an_empty_table(documents):
     assert similar_groups(documents([], odd=False)).count() == 0
 
