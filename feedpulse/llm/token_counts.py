@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -45,6 +47,27 @@ def whole_tokens(definition: str) -> frozenset[str]:
     return frozenset(s for i, (s, e) in enumerate(zip(strings, encoded)) if e.ids == [i] and s not in special)
 
 
+@lru_cache(maxsize=1)
+def _word_sizes(definition: str) -> Memory:
+    """The number of tokens of every word that follows a single space, which belongs to
+    the word.  Kept by a worker for its next tasks."""
+    made, special = tokenizer(definition), special_strings(definition)
+    starts = np.array([(made.id_to_token(i) or "").startswith("Ġ") for i in range(made.get_vocab_size())])
+
+    def find(words: list[str]) -> list[int]:
+        # One long text is encoded faster than its words, which begin where a token
+        # begins with the space.
+        text = "".join(" " + w for w in words)
+        if not any(s in text for s in special):
+            ids = np.array(made.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+            first = np.flatnonzero(starts[ids])
+            if len(first) == len(words):
+                return np.diff(first, append=len(ids)).tolist()
+        return list(map(len, made.encode_batch_fast([" " + w for w in words], add_special_tokens=False)))
+
+    return Memory(find)
+
+
 def count_tokens(
     documents: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -67,8 +90,7 @@ def count_tokens(
             merged = dict(zip(merge, map(len, made.encode_batch_fast(merge, add_special_tokens=False))))
             return [sum(merged.get(p, 1) for p in pieces) for pieces in parts]
 
-        # Between two words there is a single space, which belongs to the second.
-        known = Memory(lambda words: sizes([" " + w for w in words]))
+        known = _word_sizes(definition)
         for piece in slices(batches, "text"):
             texts = pc.fill_null(piece["text"], "").to_pylist()
             plain = {i: t.split(" ") for i, t in enumerate(texts) if evenly_spaced(t) and not any(s in t for s in special)}

@@ -16,7 +16,7 @@ from feedpulse.llm.main_text import main_text
 from feedpulse.llm.personal_data import find_personal_data, masked, written
 from feedpulse.llm.quality_votes import judge_quality
 from feedpulse.llm.source_mix import mix_sources
-from feedpulse.llm.token_counts import count_tokens
+from feedpulse.llm.token_counts import _word_sizes, count_tokens
 
 # Made up for the tests: spacing, scripts and special strings that tokenizers treat oddly.
 ODD_TEXTS = [
@@ -32,6 +32,17 @@ def test_token_counts_equal_the_library(documents, prose):
     assert sorted(map(tuple, count_tokens(table).collect())) == expected
 
 
+def test_word_sizes_are_found_together_and_kept():
+    # Invented words with signs, line ends and a special string.
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as file:
+        definition = file.read()
+    made = Tokenizer.from_str(definition)
+    for words in (["don't", "la.\nDe", "été,", "12345x", "漢字", "end\n"], ["plain", "<|endoftext|>", "x<|endoftext|>y"]):
+        _word_sizes(definition).learn(set(words))
+        assert [_word_sizes(definition)[w] for w in words] == [len(made.encode(" " + w, add_special_tokens=False)) for w in words]
+    assert len(_word_sizes(definition)) >= 9
+
+
 def test_encoding_and_decoding_equal_the_library(documents, prose):
     table = documents(ODD_TEXTS + [prose(300)])
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
