@@ -39,7 +39,9 @@ SENT_PAIRS = 1_000_000
 REMEMBERED, REMEMBERED_BYTES = 600_000, 1 << 26
 #: Pairs that a task counts before it hands the counts on.
 COUNTED = 1 << 20
-_PAIR = 1 << 32
+#: A pair of ids is one number, first * _PAIR + second, so that one more number for the
+#: text still fits beside it.
+_PAIR = 1 << 20
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)]] = True
@@ -104,6 +106,8 @@ class Aligner:
         self.first_bytes = [bytes(letters[c] for c in name) if set(name) <= letters.keys() else name.encode() for name in names]
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.lengths = [np.array(list(map(len, tokens)), np.int64) for tokens in (self.first_bytes, self.second_bytes)]
+        if max(len(names), len(pieces)) > _PAIR:
+            raise ValueError(f"a tokenizer has more than {_PAIR} tokens")
         self.ids = pa.array([str(i) for i in range(max(len(names), len(pieces)))])
         made = json.loads(first)
         #: Whether neither tokenizer has tokens that reach over the gap before a word.
@@ -138,9 +142,9 @@ class Aligner:
 
     def _groups(self, ends: np.ndarray, a: np.ndarray, b: np.ndarray) -> Aligned:
         """Cuts the ids of texts that end at ``ends`` where tokens of both end."""
-        at_a, at_b = ({end: i for i, end in enumerate(np.cumsum(size[ids]).tolist(), 1)} for size, ids in zip(self.lengths, (a, b)))
-        cuts = sorted(at_a.keys() & at_b.keys())
-        sizes_a, sizes_b = (np.diff([0, *map(at.__getitem__, cuts)]) for at in (at_a, at_b))
+        ends_a, ends_b = (np.cumsum(size[ids]) for size, ids in zip(self.lengths, (a, b)))
+        cuts, *last = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        sizes_a, sizes_b = (np.diff(at, prepend=-1) for at in last)
         owner = np.searchsorted(ends, cuts)
         total = lambda values: np.bincount(owner, values, len(ends)).astype(np.int64)
         groups = total(np.ones(len(cuts)))
@@ -164,12 +168,12 @@ def _counted(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys // _PAIR, keys % _PAIR, times
 
 
-def _per_text(text: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every text's different pairs, with their times added up, in order of texts."""
-    names, which = np.unique(pairs, return_inverse=True)
-    keys, at = np.unique(text * max(len(names), 1) + which, return_inverse=True)
-    text, which = np.divmod(keys, max(len(names), 1))
-    return text, names[which], np.bincount(at, times, len(keys)).astype(np.int64)
+def _per_text(text: np.ndarray, values: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every text's different values, with their times added up, in order of texts."""
+    span = int(values.max(initial=0)) + 1
+    keys, at = np.unique(text * span + values, return_inverse=True)
+    text, values = np.divmod(keys, span)
+    return text, values, np.bincount(at, times, len(keys)).astype(np.int64)
 
 
 class Pieces:

@@ -9,7 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from feedpulse.llm.exact_search import highest_products
-from feedpulse.llm.token_alignment import align_tokens
+from feedpulse.llm.token_alignment import _PAIR, _per_text, align_tokens
 from feedpulse.llm.vector_codes import encode_vectors, learn_codebooks
 
 NAN, INF = float("nan"), float("inf")
@@ -75,6 +75,13 @@ def test_alignment_equals_plain_reading(spark, documents, prose, sent):
     assert [tuple(r)[1:] for r in sorted(found, key=lambda r: r.doc_id)] == wanted
 
 
+def test_pairs_leave_room_for_a_million_texts():
+    highest = _PAIR * _PAIR - 1
+    assert (highest + 1) * 1_000_000 < 2**63
+    text, pairs, times = _per_text(np.array([999_999, 0, 999_999]), np.array([highest, 5, highest]), np.array([2, 1, 3]))
+    assert (text.tolist(), pairs.tolist(), times.tolist()) == ([0, 999_999], [5, highest], [1, 5])
+
+
 def test_alignment_of_no_documents(spark, documents):
     assert align_tokens(documents([], odd=False)).count() == 0
 
