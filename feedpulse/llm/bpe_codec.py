@@ -30,6 +30,8 @@ from feedpulse.llm.words import find_words, lists, slices
 LEXICON_WORDS = 200_000
 #: Different words that a task counts before it hands the counts on.
 COUNTED = 1 << 17
+#: Words given to the tokenizer at a time.
+ENCODED = 1 << 13
 #: Bytes of text worked through at a time.
 SLICE_BYTES = 1 << 18
 
@@ -52,7 +54,7 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
             words, which, _ = _different_words(piece["text"])
             fits = [len(w.encode()) <= LONGEST and "\0" not in w for w in words]
             new = pa.table({"word": pa.array(words, pa.string()), "n": np.bincount(which, minlength=len(words))}).filter(pa.array(fits, pa.bool_()))
-            seen = pa.concat_tables([seen, new]).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
+            seen = pa.concat_tables([seen, new]).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
             if len(seen) > COUNTED:
                 yield from seen.to_batches()
                 seen = seen.slice(0, 0)
@@ -71,11 +73,15 @@ def _names(definition: str) -> tuple[pa.Array, pa.Array]:
 
 def encode_words(definition: str, words: list[str]) -> pa.RecordBatch:
     """Number of ids (n), the ids, and what they decode to (decoded), for each word."""
-    found = [e.ids for e in tokenizer(definition).encode_batch_fast(words, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    ids = pa.array(np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()))
-    texts = [pc.binary_join(lists(names.take(ids), sizes), " ") for names in _names(definition)]
-    return pa.record_batch([pa.array(sizes), *texts], ["n", "ids", "decoded"])
+    parts = []
+    # What the tokenizer returns takes a kilobyte a word, so only few are held at a time.
+    for at in range(0, max(len(words), 1), ENCODED):
+        found = [e.ids for e in tokenizer(definition).encode_batch_fast(words[at : at + ENCODED], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = pa.array(np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()))
+        texts = [pc.binary_join(lists(names.take(ids), sizes), " ") for names in _names(definition)]
+        parts.append(pa.record_batch([pa.array(sizes), *texts], ["n", "ids", "decoded"]))
+    return pa.concat_batches(parts)
 
 
 #: A text whose words other tokenizers don't treat by themselves.

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedpulse.llm.bpe_codec import encode_and_decode, frequent_words
+from feedpulse.llm import bpe_codec
+from feedpulse.llm.bpe_codec import encode_and_decode, encode_words, frequent_words
 from feedpulse.llm.hidden_markov import ENDINGS, PASSES, STATES, _Classes, _first_guess, _log_likelihood, _probabilities, _tokens, _train, score_texts
 from feedpulse.llm.lexicon import Lexicon, compile_words
 from feedpulse.llm.main_text import main_text
@@ -54,6 +55,16 @@ def test_encoding_and_decoding_equal_the_library(documents, prose):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_words_are_encoded_a_few_at_a_time(monkeypatch):
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        definition = file.read()
+    words = ["some", "invented", "wordsxyz", "été", "12345", "漢字", "last"]
+    whole = encode_words(definition, words)
+    monkeypatch.setattr(bpe_codec, "ENCODED", 3)
+    assert encode_words(definition, words).equals(whole) and len(whole) == 7
+    assert len(encode_words(definition, [])) == 0
+
+
 @pytest.mark.parametrize("operator, other", [(count_tokens, "word_bpe_49k.json"), (encode_and_decode, "byte_bpe_50k.json")])
 def test_tokenizers_of_another_kind_are_refused(documents, operator, other):
     with pytest.raises(ValueError, match="this tokenizer"):
