@@ -8,20 +8,26 @@ is left to count stays small, however many attributes and values there are.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.functions.dealing import deal_rows
 from feedpulse.functions.scalar import as_date, count_where, dates_between, event_date
 
 ATTRIBUTES = ("gender", "age", "country", "city", "os", "source")
 
 
-def _key(mask: Column, attributes: tuple[str, ...], without: Column | None = None) -> Column:
-    """The attributes fixed by ``mask``, less those in ``without``, with their values;
-    the others are NULL."""
-    kept = mask if without is None else mask.bitwiseAND(F.bitwise_not(without))
-    return F.struct(kept.alias("mask"), *[F.when(kept.bitwiseAND(1 << i) != 0, F.col(a)).alias(a) for i, a in enumerate(attributes)])
+def _key(mask: Column, values: Column, attributes: tuple[str, ...]) -> Column:
+    """The attributes fixed by ``mask``, with their ``values``; the others are NULL."""
+    return F.struct(mask.alias("mask"), *[F.when(mask.bitwiseAND(1 << i) != 0, values[a]).alias(a) for i, a in enumerate(attributes)])
+
+
+def _has_all(mask: Column, values: Column, attributes: tuple[str, ...]) -> Column:
+    """Whether no attribute fixed by ``mask`` is NULL."""
+    return reduce(and_, [(mask.bitwiseAND(1 << i) == 0) | values[a].isNotNull() for i, a in enumerate(attributes)])
 
 
 def _highest_bit(mask: Column, count: int) -> Column:
@@ -44,25 +50,27 @@ def audience_drop_causes(
     NULL is no value.  Repeated rows change nothing."""
     x = as_date(day)
     rows = feed.where(dates_between("time", x - dt.timedelta(days=baseline_days), x))
-    rows = rows.select(event_date("time").alias("date"), "user_id", *attributes).distinct().checkpoint()
+    rows = deal_rows(rows.select(event_date("time").alias("date"), "user_id", *attributes), "date", "user_id", per_task=50_000)
+    # Mostly one set of values per user and date, so that what follows needs no further
+    # distinct users and holds no more than the counts.
+    users = rows.groupBy("date", "user_id").agg(F.collect_set(F.struct(*attributes)).alias("seen")).checkpoint()
     counts = [count_where(F.col("date") == F.lit(x)).alias("users_day"), count_where(F.col("date") < F.lit(x)).alias("base")]
-    everyone = rows.select("date", "user_id").distinct().agg(*counts).first()
+    everyone = users.agg(*counts).first()
 
     levels = []
-    mask = F.col("mask")
+    mask, key = F.col("mask"), F.col("key")
     for size in range(1, len(attributes) + 1):
         masks = [m for m in range(1 << len(attributes)) if m.bit_count() == size]
-        wide = rows.withColumn("mask", F.explode(F.array(*map(F.lit, masks))))
-        for i, a in enumerate(attributes):
-            wide = wide.where((mask.bitwiseAND(1 << i) == 0) | F.col(a).isNotNull())
+        wide = users.withColumn("mask", F.explode(F.array(*map(F.lit, masks))))
+        complete = F.filter("seen", lambda values: _has_all(mask, values, attributes))
+        wide = wide.select("date", F.explode(F.array_distinct(F.transform(complete, lambda values: _key(mask, values, attributes)))).alias("key"))
         if levels:
-            # Large enough without its last and without its first attribute.
-            last, first = _highest_bit(mask, len(attributes)), mask.bitwiseAND(-mask)
-            large = levels[-1].select(F.col("key").alias("part"))
+            # Large enough without its last and without its first attribute.  Few are.
+            last, first = _highest_bit(key["mask"], len(attributes)), key["mask"].bitwiseAND(-key["mask"])
+            large = F.broadcast(levels[-1].select(F.col("key").alias("part")))
             for end in (last, first):
-                wide = wide.withColumn("part", _key(mask, attributes, end)).join(large, "part", "left_semi")
-        users = wide.select(_key(mask, attributes).alias("key"), "date", "user_id").distinct()
-        found = users.groupBy("key").agg(*counts).where(F.col("base") * 100 >= least_percent * everyone["base"])
+                wide = wide.withColumn("part", _key(key["mask"].bitwiseAND(F.bitwise_not(end)), key, attributes)).join(large, "part", "left_semi")
+        found = wide.groupBy("key").agg(*counts).where(F.col("base") * 100 >= least_percent * everyone["base"])
         levels.append(found.checkpoint())
 
     result = levels[0]

@@ -29,6 +29,17 @@ def test_the_combination_that_stays_away_comes_first(spark):
     assert len(found) == 3 * 3 * 6 - 1
 
 
+def test_users_with_changing_and_missing_values_count_once(spark):
+    """Invented users; one is seen on two platforms on the same date."""
+    row = lambda day, user, os, country: (dt.datetime(2024, 4, day, 9, tzinfo=dt.timezone.utc), user, os, country)
+    rows = [row(9, 1, "iOS", "Peru"), row(9, 1, "Android", "Peru"), row(9, 1, "iOS", None), row(9, 2, "iOS", "Peru"), row(10, 2, None, "Peru")]
+    feed = spark.createDataFrame(rows * 2, "time timestamp, user_id long, os string, country string")
+    found = audience_drop_causes(feed, "2024-04-10", attributes=("os", "country"), baseline_days=1)
+    assert {(r.os, r.country): (r.users_day, r.baseline_mean) for r in found.collect()} == {
+        ("iOS", None): (0, 2.0), ("Android", None): (0, 1.0), (None, "Peru"): (1, 2.0), ("iOS", "Peru"): (0, 2.0), ("Android", "Peru"): (0, 1.0),
+    }
+
+
 def test_rare_values_are_left_out(spark):
     row = lambda user, city: (dt.datetime(2024, 4, 9, 9, tzinfo=dt.timezone.utc), user, city)
     feed = spark.createDataFrame([row(i, "Lima" if i < 198 else f"town {i}") for i in range(200)] + [row(1, None)], "time timestamp, user_id long, city string")
