@@ -164,7 +164,9 @@ def judge_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     seen = measured.where("n_words > 0").groupBy("votes").count().collect()
     # Without any words there is nothing to learn from, and every text has failed.
     learned = learn_accuracies(np.array([r["votes"] for r in seen]), np.array([r["count"] for r in seen], float)) if seen else []
-    table = documents.sparkSession.createDataFrame([(r["votes"], float(p)) for r, p in zip(seen, learned)], "votes array<int>, probability double")
+    # Spark reads an Arrow table itself; for a list of rows it would start further Python workers.
+    table = pa.table({"votes": pa.array([r["votes"] for r in seen], pa.list_(pa.int32())), "probability": pa.array(learned, pa.float64())})
+    table = documents.sparkSession.createDataFrame(table)
     judged = measured.join(F.broadcast(table), "votes", "left").withColumn("probability", F.coalesce("probability", F.lit(0.0)))
     kept = ~F.col("base_failed") & (F.col("probability") >= least)
     return judged.select(F.col("id").alias(id_col), "row", *MEASURES, "base_failed", "probability", kept.alias("kept"))

@@ -292,7 +292,9 @@ def similar_groups(
             pairs = pairs.join(starts.toDF(end, f"n_{end}", f"start_{end}"), end)
         return pairs.where(_can_be_alike(percent)).select("a", "b")
 
-    joined = docs.sparkSession.createDataFrame([], "node long, component long")
+    # Nothing is joined yet.  An empty list of rows would start further Python workers.
+    none = pa.array([], pa.int64())
+    joined = docs.sparkSession.createDataFrame(pa.table({"node": none, "component": none}))
     for one_each in (True, False):
         near = _near_typical(_apart(entries, joined), percent, one_each)
         links = _verified(worth_comparing(near), docs, shingle_words, percent)

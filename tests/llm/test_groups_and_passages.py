@@ -9,11 +9,13 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each_group
 from feedpulse.llm.components import connected_components
 from feedpulse.llm.neighbour_graph import _recall, _starts_needed, near_vectors
+from feedpulse.llm.quality_votes import judge_quality
 from feedpulse.llm.repeated_passages import COVERS, without_repeats
 from feedpulse.llm.shingle_join import LARGEST_LIGHT, _filed, _least, distinct, shingles, similar_groups
 from feedpulse.llm.words import SMALL_SLICE_BYTES, slices
@@ -81,6 +83,17 @@ def test_lists_carry_nothing_but_the_set(spark):
     assert sorted(_filed(table, 10, 80).columns) == ["list", "node"]
 
 
+def test_small_tables_start_no_workers_of_their_own(documents, prose, monkeypatch):
+    """Rows from a Python list go through workers besides those that read the texts."""
+    docs = documents([prose(80) for _ in range(6)])
+
+    def refuse(*_, **__):
+        raise AssertionError("a table was made from a list of rows")
+
+    monkeypatch.setattr(SparkContext, "parallelize", refuse)
+    assert judge_quality(docs).count() == similar_groups(docs).count() == 11
+
+
 def test_shingles_of_many_texts_take_little_memory(prose):
     batch = pa.record_batch({"text": [prose(500) for _ in range(1000)]})
     tracemalloc.start()
